@@ -14,6 +14,7 @@ def half_up_sql(total: str, count: str, digits: int = 1) -> str:
     """
     scaled = f"CAST(abs({total}) * 1000000 AS HUGEINT)"
     unit = 10 ** (6 - digits)
+    count = f"CAST({count} AS HUGEINT)"
     return (f"CASE WHEN {count} > 0 THEN sign({total}) * "
             f"CAST(({scaled} * 2 + {unit} * {count}) // (2 * {unit} * {count}) AS DOUBLE) / {10 ** digits} END")
 
