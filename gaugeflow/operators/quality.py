@@ -14,9 +14,6 @@ from gaugeflow.operators.joins import bounded_broadcast
 #: Default coverage period of the historical fetch.
 COVERAGE_PERIOD = (dt.date(2023, 1, 1), dt.date(2026, 3, 31))
 
-#: Lines of one landed file handled by one ordered window in ``late_arrivals``.
-ORDER_CHUNK_LINES = 1 << 20
-
 
 def not_blank(col):
     """True when a text is neither NULL nor only white space."""
@@ -115,28 +112,24 @@ def catalogue_counts(catalogue: DataFrame, quantities: tuple[str, ...] = ("WATHT
     return counts.select(F.inline(pairs))
 
 
-def late_arrivals(conformed: DataFrame, chunk_lines: int = ORDER_CHUNK_LINES) -> DataFrame:
+def late_arrivals(conformed: DataFrame) -> DataFrame:
     """Raw readings that landed after a reading of a later time in the same series, per station.
 
-    A series is station code, quantity, kind and datum.  A row is late when
-    some row landed before it (ingest order: file, then line) carries a later
-    measured time.  The running maximum over ingest order is computed in two
-    levels so no task holds a whole series: the maximum of every earlier chunk
-    of lines (a small table), then an ordered window inside each chunk.
-    Output per station: rows with a readable time, late rows, their share and
-    the largest lateness in minutes.
+    A series is station code, quantity, kind and datum.  Files land whole, in
+    ingest order (run folder, then file name), so a reading is late when a
+    file that landed before its own already held a later reading of the
+    series.  The running maximum over files is taken on a per-file summary,
+    so no task ever orders the readings of a whole series.  Output per
+    station: rows with a readable time, late rows, their share and the
+    largest lateness in minutes.
     """
     series = ["station_code", "grootheid", "proces_type", "hoedanigheid"]
-    rows = (conformed.where(F.col("measured_at").isNotNull())
-                     .withColumn("chunk", F.floor(F.col("line_no") / chunk_lines)))
-    chunk_max = rows.groupBy(*series, "source_file", "chunk").agg(F.max("measured_at").alias("chunk_max"))
-    before = Window.partitionBy(*series).orderBy("source_file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_prior = chunk_max.select(*series, "source_file", "chunk", F.max("chunk_max").over(before).alias("prior_max"))
-    inside = (Window.partitionBy(*series, "source_file", "chunk").orderBy("line_no")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    marked = (rows.join(chunk_prior, [*series, "source_file", "chunk"])
-                  .withColumn("seen_max", F.greatest(F.col("prior_max"), F.max("measured_at").over(inside)))
-                  .withColumn("late", F.col("measured_at") < F.col("seen_max")))
+    rows = conformed.where(F.col("measured_at").isNotNull())
+    file_max = rows.groupBy(*series, "source_file").agg(F.max("measured_at").alias("file_max"))
+    before = Window.partitionBy(*series).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    landed = file_max.select(*series, "source_file", F.max("file_max").over(before).alias("seen_max"))
+    marked = (rows.join(landed, [*series, "source_file"])
+                  .withColumn("late", F.coalesce(F.col("measured_at") < F.col("seen_max"), F.lit(False))))
     lag_minutes = (F.unix_timestamp("seen_max") - F.unix_timestamp("measured_at")) / 60
     return (marked.groupBy("station_code")
                   .agg(F.count(F.lit(1)).alias("rows"),

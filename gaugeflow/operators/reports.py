@@ -60,10 +60,17 @@ def _station_columns(dim_station: DataFrame, *extra: str) -> DataFrame:
     return bounded_broadcast(dim_station.select("station_id", "code", "name", "river", *extra))
 
 
-def monthly_statistics(fact: DataFrame, dim_station: DataFrame, quantity: str,
-                       avg_name: str, max_name: str) -> DataFrame:
+def observed_days(fact: DataFrame | None, quantity: str, days: DataFrame | None = None) -> DataFrame:
+    """Station-days of an observed quantity: ``days`` when given (a shared rollup), else rolled up from ``fact``."""
+    if days is not None:
+        return days
+    return daily_rollup(select_series(fact, quantity))
+
+
+def monthly_statistics(fact: DataFrame | None, dim_station: DataFrame, quantity: str,
+                       avg_name: str, max_name: str, days: DataFrame | None = None) -> DataFrame:
     """Monthly exact mean and maximum of an observed quantity per station, to 1 decimal."""
-    days = daily_rollup(select_series(fact, quantity))
+    days = observed_days(fact, quantity, days)
     months = (days.groupBy("station_id", F.date_format("day", "yyyy-MM").alias("month"))
                   .agg(F.sum("sum_value").alias("total"),
                        F.sum("readings").alias("readings"),
@@ -74,41 +81,41 @@ def monthly_statistics(fact: DataFrame, dim_station: DataFrame, quantity: str,
                           round_half_up(F.col("peak"), 1).alias(max_name)))
 
 
-def monthly_levels(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
+def monthly_levels(fact: DataFrame | None, dim_station: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Monthly mean and maximum observed water level (cm) per station."""
-    return monthly_statistics(fact, dim_station, LEVEL, "avg_cm", "max_cm")
+    return monthly_statistics(fact, dim_station, LEVEL, "avg_cm", "max_cm", days)
 
 
-def monthly_discharge(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
+def monthly_discharge(fact: DataFrame | None, dim_station: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Monthly mean and maximum observed discharge (m3/s) per station."""
-    return monthly_statistics(fact, dim_station, DISCHARGE, "avg_m3s", "max_m3s")
+    return monthly_statistics(fact, dim_station, DISCHARGE, "avg_m3s", "max_m3s", days)
 
 
-def days_over_limit(fact: DataFrame, dim_station: DataFrame,
-                    limit: str = "licht_verhoogd") -> DataFrame:
+def days_over_limit(fact: DataFrame | None, dim_station: DataFrame,
+                    limit: str = "licht_verhoogd", days: DataFrame | None = None) -> DataFrame:
     """Station-days whose observed level went strictly above the station's limit.
 
     A day qualifies when its maximum exceeds the limit, which is the same as
     some reading exceeding it.  Stations with a NULL limit give no rows.
     """
-    days = daily_rollup(select_series(fact, LEVEL))
+    days = observed_days(fact, LEVEL, days)
     stations = _station_columns(dim_station, F.col(limit).alias("limit_value"))
     return (days.join(stations, "station_id")
                 .where(F.col("max_value") > F.col("limit_value"))
                 .select("station_id", "code", "name", "river", "day"))
 
 
-def threshold_days(fact: DataFrame, dim_station: DataFrame,
-                   limit: str = "licht_verhoogd") -> DataFrame:
+def threshold_days(fact: DataFrame | None, dim_station: DataFrame,
+                   limit: str = "licht_verhoogd", days: DataFrame | None = None) -> DataFrame:
     """Per station and UTC year, distinct days with an observed level strictly above the limit."""
-    return (days_over_limit(fact, dim_station, limit)
+    return (days_over_limit(fact, dim_station, limit, days)
             .groupBy("name", "river", "code", F.year("day").alias("year"))
             .agg(F.count(F.lit(1)).alias("days_above")))
 
 
-def network_summary(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
+def network_summary(fact: DataFrame | None, dim_station: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """One row: stations, rivers, observed level rows and first and last UTC date."""
-    days = daily_rollup(select_series(fact, LEVEL))
+    days = observed_days(fact, LEVEL, days)
     joined = days.join(bounded_broadcast(dim_station.select("station_id", "river")), "station_id")
     return joined.agg(
         F.count_distinct("station_id").alias("total_stations"),
@@ -118,22 +125,22 @@ def network_summary(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
         F.max("day").alias("data_to"))
 
 
-def station_statistics(fact: DataFrame) -> DataFrame:
+def station_statistics(fact: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
     """Per station over all time: total, readings and peak of observed levels."""
-    days = daily_rollup(select_series(fact, LEVEL))
+    days = observed_days(fact, LEVEL, days)
     return (days.groupBy("station_id")
                 .agg(F.sum("sum_value").alias("total"),
                      F.sum("readings").alias("readings"),
                      F.max("max_value").alias("peak")))
 
 
-def station_summary(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
+def station_summary(fact: DataFrame | None, dim_station: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Per station: mean and maximum observed level (1 decimal) and its slightly-raised limit.
 
     ``order_no`` numbers stations by river, then name (NULLs last), then code.
     The numbering window spans all stations, which is bounded by the dimension.
     """
-    stats = station_statistics(fact)
+    stats = station_statistics(fact, days)
     dim = _station_columns(dim_station, F.col("licht_verhoogd").alias("threshold_cm"))
     rows = (stats.join(dim, "station_id")
                  .select("name", "river", "code",

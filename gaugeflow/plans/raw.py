@@ -156,7 +156,7 @@ SELECT station_code, {_QUALITY} AS quality_code, status, count(*) AS rows FROM r
 COVERAGE_REPORT_SQL = f"""
 WITH l AS (SELECT *, row_number() OVER () AS pos FROM station_list),
 s AS (SELECT code, arg_min(name, pos) AS name, arg_min(river, pos) AS river FROM l
-      WHERE code IS NOT NULL AND NOT regexp_full_match(code, '\s*') GROUP BY code),
+      WHERE code IS NOT NULL AND NOT regexp_full_match(code, '\\s*') GROUP BY code),
 a AS (SELECT station_code AS code, count(*) AS n FROM readings_raw WHERE proces_type = 'meting' GROUP BY ALL),
 r AS (SELECT s.code AS station_code, s.name AS station_name, s.river, coalesce(a.n, 0) AS actual_meting,
              170784 AS expected,
@@ -172,8 +172,8 @@ STATIONS_PER_RIVER_SQL = "SELECT coalesce(river, 'Unknown') AS river, count(*) A
 
 #: Missing or empty fields of the station list, restated for DuckDB.
 VALIDATE_STATIONS_SQL = """
-WITH l AS (SELECT CASE WHEN code IS NULL OR regexp_full_match(code, '\s*') THEN '???' ELSE code END AS shown, * FROM station_list)
-SELECT shown AS code, 'code' AS field FROM l WHERE code IS NULL OR regexp_full_match(code, '\s*')
-UNION ALL SELECT shown, 'name' FROM l WHERE name IS NULL OR regexp_full_match(name, '\s*')
-UNION ALL SELECT shown, 'river' FROM l WHERE river IS NULL OR regexp_full_match(river, '\s*')
+WITH l AS (SELECT CASE WHEN code IS NULL OR regexp_full_match(code, '\\s*') THEN '???' ELSE code END AS shown, * FROM station_list)
+SELECT shown AS code, 'code' AS field FROM l WHERE code IS NULL OR regexp_full_match(code, '\\s*')
+UNION ALL SELECT shown, 'name' FROM l WHERE name IS NULL OR regexp_full_match(name, '\\s*')
+UNION ALL SELECT shown, 'river' FROM l WHERE river IS NULL OR regexp_full_match(river, '\\s*')
 """

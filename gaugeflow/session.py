@@ -24,10 +24,11 @@ SESSION_DEFAULTS = {
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and adaptive execution; returns the session."""
+    """Pin the session to UTC and adaptive execution and make sure a checkpoint folder is known."""
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ensure_checkpoint_dir(spark)
     return spark
 
 
