@@ -321,3 +321,17 @@ SELECT station_id, grootheid, proces_type, date_id, count(*) AS rows, count(valu
        sum(value_cm) AS sum_value, max(value_cm) AS max_value
 FROM fact_readings GROUP BY ALL
 """
+
+
+def upstream_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Travel time of level changes between neighbouring gauges on each river."""
+    from gaugeflow.operators import hydrology
+
+    return hydrology.upstream_lag(*_tables(spark, base, "fact_readings", "dim_station"))
+
+
+def level_forecast_model(spark: SparkSession, base: str) -> DataFrame:
+    """A 6-hour-ahead level model trained on earlier hours and scored on later ones, per station."""
+    from gaugeflow.operators import hydrology
+
+    return hydrology.level_forecast_model(*_tables(spark, base, "fact_readings", "dim_station"))
