@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import SENTINEL_LIMIT, quality_code, reading_value
 from gaugeflow.functions.times import date_key, parse_instant
+from gaugeflow.operators.partitioning import spread
 
 #: Datums kept by default: Dutch NAP for levels, NVT (none) for discharge.
 ACCEPTED_DATUMS = ("NAP", "NVT")
@@ -21,6 +22,9 @@ ACCEPTED_DATUMS = ("NAP", "NVT")
 #: Quantity of files landed before the quantity column existed (levels only).
 DEFAULT_QUANTITY = "WATHTE"
 
+#: Columns giving a raw row's ingest order: landed file, then line in the file.
+INGEST_ORDER = ["source_file", "line_no"]
+
 #: First and last day of the warehouse calendar.
 CALENDAR_START = "2023-01-01"
 CALENDAR_END = "2026-12-31"
@@ -33,23 +37,21 @@ def filter_datum(raw: DataFrame, accepted: tuple[str, ...] = ACCEPTED_DATUMS) ->
 
 def normalize_time(raw: DataFrame) -> DataFrame:
     """Adds ``measured_at`` (UTC instant, NULL when unreadable) and ``date_id`` (UTC YYYYMMDD)."""
-    measured = parse_instant(F.col("timestamp"))
-    return (raw.withColumn("measured_at", measured)
-               .withColumn("date_id", date_key(F.col("measured_at"))))
+    timed = spread(raw, INGEST_ORDER).withColumn("measured_at", parse_instant(F.col("timestamp")))
+    return timed.withColumn("date_id", date_key(F.col("measured_at")))
 
 
 def null_sentinels(raw: DataFrame, limit: float = SENTINEL_LIMIT) -> DataFrame:
     """Adds ``value``: the reading as a decimal, NULL for missing, NaN and sentinel values."""
-    return raw.withColumn("value", reading_value(F.col("value_cm"), limit))
+    return spread(raw, INGEST_ORDER).withColumn("value", reading_value(F.col("value_cm"), limit))
 
 
 def conform_readings(raw: DataFrame, limit: float = SENTINEL_LIMIT) -> DataFrame:
     """Project raw text rows to typed fact columns, keeping the ingest order columns."""
-    measured = parse_instant(F.col("timestamp"))
-    return raw.select(
-        "source_file", "line_no", "station_code",
-        measured.alias("measured_at"),
-        date_key(measured).alias("date_id"),
+    timed = spread(raw, INGEST_ORDER).withColumn("measured_at", parse_instant(F.col("timestamp")))
+    return timed.select(
+        "source_file", "line_no", "station_code", "measured_at",
+        date_key(F.col("measured_at")).alias("date_id"),
         reading_value(F.col("value_cm"), limit).alias("value_cm"),
         F.coalesce(F.col("grootheid"), F.lit(DEFAULT_QUANTITY)).alias("grootheid"),
         "proces_type", "hoedanigheid",

@@ -1,0 +1,27 @@
+"""Parallelism guards for row-heavy stages.
+
+Parsing raw text and JSON costs far more per row than aggregating, so those
+stages must run on all cores.  A scan of a few large row groups can yield
+fewer partitions than there are cores; ``spread`` then deals the rows out
+round-robin.  On large inputs the scan already has many splits and
+``spread`` changes nothing, so it never adds a shuffle where none is needed.
+Hash partitioning is used rather than round-robin, which Spark would have to
+sort first to keep retries deterministic.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    Rows are dealt out by a hash of ``keys`` (a unique or near-unique key such
+    as the ingest order), which is deterministic: a recomputed task after an
+    executor loss receives exactly the same rows.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
