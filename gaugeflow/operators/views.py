@@ -115,3 +115,42 @@ def bundle_sizes(lines: DataFrame, list_limit_kb: float = LIST_LIMIT_KB,
     total = total.withColumn("kb", F.col("bytes") / 1024.0).withColumn("over_limit", F.col("kb") > bundle_limit_kb)
     return per_list.unionByName(total).select("list", F.col("rows").cast("bigint").alias("rows"),
                                               F.col("bytes").cast("bigint").alias("bytes"), "kb", "over_limit")
+
+
+def station_breach_map(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_verhoogd") -> DataFrame:
+    """Map points: every station with its river, coordinates and all-time days above its limit.
+
+    Days are 0 for a station that never went above, NULL where it has no limit.
+    """
+    from gaugeflow.operators.reports import days_over_limit
+
+    days = days_over_limit(fact, dim_station, limit).groupBy("station_id").agg(F.count(F.lit(1)).alias("days"))
+    stations = dim_station.select("station_id", "code", "name", "river", "lat", "lon", limit)
+    joined = stations.join(days, "station_id", "left")
+    above = F.when(F.col(limit).isNotNull(), F.coalesce(F.col("days"), F.lit(0))).cast("bigint")
+    return joined.select("code", "name", "river", "lat", "lon", above.alias("days_above"))
+
+
+def overview_kpis(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_verhoogd") -> DataFrame:
+    """One row of headline figures: the network summary plus the station with the most days above its limit."""
+    from gaugeflow.operators.reports import days_over_limit, network_summary
+
+    per_station = days_over_limit(fact, dim_station, limit).groupBy("code").agg(F.count(F.lit(1)).alias("days"))
+    top = per_station.agg(F.min_by(F.struct("code", "days"), F.struct((-F.col("days")).alias("k"), "code"))
+                          .alias("t")).first()["t"]
+    code, days = (top["code"], top["days"]) if top is not None else (None, None)
+    return network_summary(fact, dim_station).select(
+        "*", F.lit(code).cast("string").alias("top_station"), F.lit(days).cast("bigint").alias("top_station_days"))
+
+
+def daily_levels(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_verhoogd") -> DataFrame:
+    """Per station and UTC day: mean and highest observed level, the limit and whether the day went above it."""
+    from gaugeflow.operators.reports import LEVEL, observed_days
+
+    days = observed_days(fact, LEVEL)
+    stations = bounded_broadcast(dim_station.select("station_id", "code", F.col(limit).alias("limit_cm")))
+    return days.join(stations, "station_id").select(
+        "code", "day", F.try_divide(F.col("sum_value").cast("double"), F.col("readings")).alias("avg_cm"),
+        F.col("max_value").alias("max_cm"), "limit_cm",
+        F.when(F.col("limit_cm").isNotNull(), F.coalesce(F.col("max_value") > F.col("limit_cm"), F.lit(False)))
+         .alias("above_limit"))

@@ -164,3 +164,54 @@ SELECT g.code, g.year, coalesce(m.days_above, 0) AS days_above FROM g LEFT JOIN
 EXPECTED_READINGS_SQL = """
 SELECT DATE '2023-01-01' AS start_date, DATE '2026-03-31' AS end_date, 1186 AS days, CAST(170784 AS BIGINT) AS expected
 """
+
+
+def station_breach_map(spark: SparkSession, base: str) -> DataFrame:
+    """Stations with coordinates and all-time days above the limit, for the overview map."""
+    return views.station_breach_map(*_facts(spark, base))
+
+
+def overview_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures: stations, rivers, readings, period and the top breaching station."""
+    return views.overview_kpis(*_facts(spark, base))
+
+
+def daily_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mean and maximum level per station with its limit, for trend charts."""
+    return views.daily_levels(*_facts(spark, base))
+
+
+#: Map points with all-time days above the limit, restated for DuckDB.
+STATION_BREACH_MAP_SQL = """
+WITH d AS (SELECT f.station_id, count(DISTINCT CAST(timezone('UTC', f.measured_at) AS DATE)) AS n
+           FROM fact_readings f JOIN dim_station s USING (station_id)
+           WHERE f.proces_type = 'meting' AND f.grootheid = 'WATHTE' AND f.value_cm > s.licht_verhoogd GROUP BY ALL)
+SELECT s.code, s.name, s.river, s.lat, s.lon,
+       CASE WHEN s.licht_verhoogd IS NOT NULL THEN coalesce(d.n, 0) END AS days_above
+FROM dim_station s LEFT JOIN d USING (station_id)
+"""
+
+#: Headline figures, restated for DuckDB.
+OVERVIEW_KPIS_SQL = """
+WITH d AS (SELECT s.code, count(DISTINCT CAST(timezone('UTC', f.measured_at) AS DATE)) AS n
+           FROM fact_readings f JOIN dim_station s USING (station_id)
+           WHERE f.proces_type = 'meting' AND f.grootheid = 'WATHTE' AND f.value_cm > s.licht_verhoogd GROUP BY ALL),
+t AS (SELECT code, n FROM d ORDER BY n DESC, code COLLATE "C" LIMIT 1),
+s AS (SELECT count(DISTINCT f.station_id) AS total_stations, count(DISTINCT d.river) AS total_rivers,
+             count(*) AS total_measurements,
+             min(CAST(timezone('UTC', f.measured_at) AS DATE)) AS data_from,
+             max(CAST(timezone('UTC', f.measured_at) AS DATE)) AS data_to
+      FROM fact_readings f JOIN dim_station d USING (station_id)
+      WHERE f.proces_type = 'meting' AND f.grootheid = 'WATHTE')
+SELECT s.*, (SELECT code FROM t) AS top_station, (SELECT n FROM t) AS top_station_days FROM s
+"""
+
+#: Daily levels with the limit, restated for DuckDB.
+DAILY_LEVELS_SQL = """
+WITH g AS (
+  SELECT s.code, CAST(timezone('UTC', f.measured_at) AS DATE) AS day, CAST(avg(f.value_cm) AS DOUBLE) AS avg_cm,
+         max(f.value_cm) AS max_cm, s.licht_verhoogd AS limit_cm
+  FROM fact_readings f JOIN dim_station s USING (station_id)
+  WHERE f.proces_type = 'meting' AND f.grootheid = 'WATHTE' GROUP BY ALL)
+SELECT *, CASE WHEN limit_cm IS NOT NULL THEN coalesce(max_cm > limit_cm, false) END AS above_limit FROM g
+"""
