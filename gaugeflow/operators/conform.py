@@ -84,10 +84,12 @@ def restrict_to_calendar(raw: DataFrame, start: str = CALENDAR_START, end: str =
 
 
 def layout_batches(raw: DataFrame) -> list[DataFrame]:
-    """The raw rows as landed batches of the two file layouts.
+    """The raw rows as landed batches, one per file layout.
 
-    Files of the older layout have no quantity column; their batch is shown
-    without it, as its CSV would be read.
+    Each landing run writes files of one layout, so grouping runs by layout
+    gives two batches whatever the number of runs.  Files of the older layout
+    have no quantity column; their batch is shown without it, as its CSV
+    would be read.
     """
     old = raw.where(F.col("grootheid").isNull()).drop("grootheid")
     new = raw.where(F.col("grootheid").isNotNull())

@@ -1,4 +1,4 @@
-"""Helpers for the DuckDB reference SQL kept beside each job as a self-check.
+"""Helpers for the DuckDB restatements kept beside each job as a self-check.
 
 The statements run over the same Parquet tables registered as views under
 their table names; they restate what a job returns without Spark.
