@@ -1,9 +1,10 @@
 """Measures over observed water levels, grouped by station or calendar attributes.
 
-All measures start from the station-day rollup of observed levels
-(``reports.daily_rollup``): a day's maximum decides whether it went above a
-limit, and sums and counts give exact means.  Joins to stations and alarm
-levels happen after that reduction, on station-days.
+Means, maxima and counts group the readings straight to the requested grain
+(stations joined by broadcast first, one shuffle).  Day counts start from
+the station-day rollup (``reports.daily_rollup``): a day's maximum decides
+whether it went above a limit, and joins to limits and alarm levels happen
+after that reduction, on station-days.
 """
 
 from __future__ import annotations
@@ -15,7 +16,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import calendar_season, flood_season_year, iso_week, iso_week_year, iso_weekday
 from gaugeflow.operators.joins import bounded_broadcast
-from gaugeflow.operators.reports import LEVEL, daily_rollup, days_over_limit, select_series, threshold_days
+from gaugeflow.operators.reports import (
+    LEVEL,
+    daily_rollup,
+    days_over_limit,
+    observed_totals,
+    select_series,
+    threshold_days,
+)
 
 STATION_ATTRIBUTES = ("code", "name", "river", "region")
 
@@ -55,22 +63,27 @@ def _mean(total: str = "sum_value", count: str = "readings") -> Column:
     return F.try_divide(F.sum(total).cast("double"), F.sum(count))
 
 
+def grouped_levels(fact: DataFrame, dim_station: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows, readings, total and peak of observed levels per combination of ``by`` (one shuffle)."""
+    wanted = sorted({c for c in by if c in STATION_ATTRIBUTES})
+    stations = bounded_broadcast(dim_station.select("station_id", *wanted))
+    return observed_totals(fact, LEVEL, _group_columns(by), stations=stations)
+
+
 def avg_level(fact: DataFrame, dim_station: DataFrame, by: Sequence[str] = ("code", "year")) -> DataFrame:
     """Mean observed level (unrounded) per combination of ``by``."""
-    days = _observed_days(fact, dim_station, by)
-    return days.groupBy(*_group_columns(by)).agg(_mean().alias("avg_cm"))
+    totals = grouped_levels(fact, dim_station, by)
+    return totals.select(*by, F.try_divide(F.col("total").cast("double"), F.col("readings")).alias("avg_cm"))
 
 
 def max_level(fact: DataFrame, dim_station: DataFrame, by: Sequence[str] = ("code", "year")) -> DataFrame:
     """Highest observed level per combination of ``by``."""
-    days = _observed_days(fact, dim_station, by)
-    return days.groupBy(*_group_columns(by)).agg(F.max("max_value").alias("max_cm"))
+    return grouped_levels(fact, dim_station, by).select(*by, F.col("peak").alias("max_cm"))
 
 
 def total_measurements(fact: DataFrame, dim_station: DataFrame, by: Sequence[str] = ("code", "year")) -> DataFrame:
     """Observed level rows (NULL values included) per combination of ``by``."""
-    days = _observed_days(fact, dim_station, by)
-    return days.groupBy(*_group_columns(by)).agg(F.sum("rows").cast("bigint").alias("measurements"))
+    return grouped_levels(fact, dim_station, by).select(*by, F.col("rows").cast("bigint").alias("measurements"))
 
 
 def days_at_alarm(fact: DataFrame, dim_station: DataFrame, alarms: DataFrame, level: str,
@@ -112,9 +125,11 @@ def yoy_level_delta(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
 
 def weekly_seasonality(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Mean observed level per station, ISO week-based year and ISO week."""
-    days = _observed_days(fact, dim_station, ("code",))
-    return (days.groupBy("code", iso_week_year(F.col("day")).alias("week_year"), iso_week(F.col("day")).alias("week"))
-                .agg(_mean().alias("avg_cm")))
+    stations = bounded_broadcast(dim_station.select("station_id", "code"))
+    keys = [F.col("code"), iso_week_year(F.col("day")).alias("week_year"), iso_week(F.col("day")).alias("week")]
+    totals = observed_totals(fact, LEVEL, keys, stations=stations)
+    return totals.select("code", "week_year", "week",
+                         F.try_divide(F.col("total").cast("double"), F.col("readings")).alias("avg_cm"))
 
 
 def flood_season_summary(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_verhoogd") -> DataFrame:

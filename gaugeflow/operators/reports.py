@@ -67,14 +67,34 @@ def observed_days(fact: DataFrame | None, quantity: str, days: DataFrame | None
     return daily_rollup(select_series(fact, quantity))
 
 
+def observed_totals(fact: DataFrame | None, quantity: str, keys: list[Column],
+                    days: DataFrame | None = None, stations: DataFrame | None = None) -> DataFrame:
+    """Per ``keys``: rows, readings, total and peak value, first and last day of an observed quantity.
+
+    ``keys`` are expressions over ``station_id``, ``day`` and, when
+    ``stations`` is given, its columns (joined by broadcast before grouping).
+    Without a shared station-day rollup (``days``) the readings are grouped
+    straight to ``keys``: one partial aggregation and one shuffle.  With it,
+    the station-days are summed instead, so the readings are not read again.
+    """
+    if days is not None:
+        src = days
+        aggs = [F.sum("rows").alias("rows"), F.sum("readings").alias("readings"),
+                F.sum("sum_value").alias("total"), F.max("max_value").alias("peak")]
+    else:
+        src = select_series(fact, quantity).withColumn("day", utc_date(F.col("measured_at")))
+        aggs = [F.count(F.lit(1)).alias("rows"), F.count("value_cm").alias("readings"),
+                F.sum("value_cm").alias("total"), F.max("value_cm").alias("peak")]
+    if stations is not None:
+        src = src.join(stations, "station_id")
+    return src.groupBy(*keys).agg(*aggs, F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+
 def monthly_statistics(fact: DataFrame | None, dim_station: DataFrame, quantity: str,
                        avg_name: str, max_name: str, days: DataFrame | None = None) -> DataFrame:
     """Monthly exact mean and maximum of an observed quantity per station, to 1 decimal."""
-    days = observed_days(fact, quantity, days)
-    months = (days.groupBy("station_id", F.date_format("day", "yyyy-MM").alias("month"))
-                  .agg(F.sum("sum_value").alias("total"),
-                       F.sum("readings").alias("readings"),
-                       F.max("max_value").alias("peak")))
+    months = observed_totals(fact, quantity, [F.col("station_id"), F.date_format("day", "yyyy-MM").alias("month")],
+                             days)
     return (months.join(_station_columns(dim_station), "station_id")
                   .select("month", "name", "river", "code",
                           mean_half_up(F.col("total"), F.col("readings"), 1).alias(avg_name),
@@ -114,24 +134,24 @@ def threshold_days(fact: DataFrame | None, dim_station: DataFrame,
 
 
 def network_summary(fact: DataFrame | None, dim_station: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """One row: stations, rivers, observed level rows and first and last UTC date."""
-    days = observed_days(fact, LEVEL, days)
-    joined = days.join(bounded_broadcast(dim_station.select("station_id", "river")), "station_id")
+    """One row: stations, rivers, observed level rows and first and last UTC date.
+
+    Readings are first reduced per station, so the distinct counts run over
+    stations, not readings.
+    """
+    per_station = observed_totals(fact, LEVEL, [F.col("station_id")], days)
+    joined = per_station.join(bounded_broadcast(dim_station.select("station_id", "river")), "station_id")
     return joined.agg(
         F.count_distinct("station_id").alias("total_stations"),
         F.count_distinct("river").alias("total_rivers"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_measurements"),
-        F.min("day").alias("data_from"),
-        F.max("day").alias("data_to"))
+        F.min("first_day").alias("data_from"),
+        F.max("last_day").alias("data_to"))
 
 
 def station_statistics(fact: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
     """Per station over all time: total, readings and peak of observed levels."""
-    days = observed_days(fact, LEVEL, days)
-    return (days.groupBy("station_id")
-                .agg(F.sum("sum_value").alias("total"),
-                     F.sum("readings").alias("readings"),
-                     F.max("max_value").alias("peak")))
+    return observed_totals(fact, LEVEL, [F.col("station_id")], days)
 
 
 def station_summary(fact: DataFrame | None, dim_station: DataFrame, days: DataFrame | None = None) -> DataFrame:

@@ -49,21 +49,21 @@ def build_session(master: str = "local[*]", app: str = "gaugeflow", **conf: str)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a local one only when none is set."""
-    found = checkpoint_dir(spark)
-    if not found:
-        found = tempfile.mkdtemp(prefix="gaugeflow-ckpt-")
-    spark.sparkContext.setCheckpointDir(found)
-    return spark.sparkContext.getCheckpointDir() or found
+    """Return the session's checkpoint folder, setting it once.
+
+    The folder named by ``spark.checkpoint.dir`` is used when the cluster
+    sets one; only when nothing is set (tests, laptops) is a local folder
+    created.  Spark adds its own subfolder when the folder is registered, so
+    registration happens only once per session.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gaugeflow-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
