@@ -68,8 +68,20 @@ def seed_stations(dim_station: DataFrame, station_list: DataFrame) -> tuple[Data
     return existing.unionByName(added), added
 
 
+def with_columns_if_absent(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add each missing column as NULL of its type (a schema migration that rewrites nothing else)."""
+    for name, dtype in columns.items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(dtype))
+    return df
+
+
 def apply_thresholds(dim_station: DataFrame, limits: DataFrame) -> DataFrame:
-    """Overwrite all seven limits of stations present in the update; NULL in the update becomes NULL."""
+    """Overwrite all seven limits of stations present in the update; NULL in the update becomes NULL.
+
+    A dimension from before limits existed gets the seven columns first.
+    """
+    dim_station = with_columns_if_absent(dim_station, {c: "decimal(8,1)" for c in LIMIT_COLUMNS})
     update = limits.select(F.col("code"), F.lit(True).alias("matched"),
                            *[F.col(c).alias(f"new_{c}") for c in LIMIT_COLUMNS])
     joined = dim_station.join(bounded_broadcast(update), "code", "left")
@@ -94,7 +106,11 @@ def extract_coordinates(locations: DataFrame, dim_station: DataFrame) -> DataFra
 
 
 def apply_coordinates(dim_station: DataFrame, locations: DataFrame) -> DataFrame:
-    """Set lat and lon (6 decimals) from the catalogue where found; others keep theirs. Adds ``found``."""
+    """Set lat and lon (6 decimals) from the catalogue where found; others keep theirs. Adds ``found``.
+
+    A dimension from before coordinates existed gets the two columns first.
+    """
+    dim_station = with_columns_if_absent(dim_station, {"lat": "decimal(9,6)", "lon": "decimal(9,6)"})
     coords = extract_coordinates(locations, dim_station).select(
         "code", F.col("lat").alias("new_lat"), F.col("lon").alias("new_lon"), F.lit(True).alias("found"))
     joined = dim_station.join(coords, "code", "left")

@@ -71,6 +71,16 @@ def grid(values: DataFrame, axis_rows: DataFrame, codes: DataFrame, axis: str, v
     return joined.select("code", axis, filled.alias(value))
 
 
+def wide(grid_rows: DataFrame, axis: str, value: str) -> DataFrame:
+    """A long (code, axis, value) grid pivoted to one row per code and one column per axis value.
+
+    The axis values are listed first (bounded by the calendar) so the pivot
+    needs no extra pass to discover them.
+    """
+    points = [r[0] for r in grid_rows.select(axis).distinct().orderBy(axis).collect()]
+    return grid_rows.groupBy("code").pivot(axis, points).agg(F.first(value))
+
+
 def level_grid(monthly: DataFrame, river: str | None = None, station: str | None = None) -> DataFrame:
     """Station by month mean levels of a slice; months from the sliced rows, gaps NULL."""
     sliced = slice_rows(monthly, river, station)

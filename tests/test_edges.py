@@ -224,3 +224,23 @@ def test_flood_spells_join_consecutive_days(spark):
                          (1, "2024-01-04 00:00", 101)])
     spells = sorted((r.spell_start, r.days) for r in measures.flood_spells(fact, dim).collect())
     assert spells == [(dt.date(2024, 1, 1), 2), (dt.date(2024, 1, 4), 1)]
+
+
+def test_keyed_updates_add_missing_columns(spark):
+    bare = spark.createDataFrame([(1, "st.a", "A", "R", None)],
+                                 "station_id bigint, code string, name string, river string, region string")
+    limits = spark.createDataFrame([("st.a", "A", None, None, None, Decimal("7.5"), None, None, None)],
+                                   "code string, naam string, " + ", ".join(f"{c} decimal(8,1)"
+                                                                            for c in dimensions.LIMIT_COLUMNS))
+    assert dimensions.apply_thresholds(bare, limits).first().licht_verhoogd == Decimal("7.5")
+    locs = spark.createDataFrame([(0, "st.a", "A", 51.25, 5.5)], "pos bigint, code string, name string, lat double, "
+                                                                 "lon double")
+    row = dimensions.apply_coordinates(bare, locs).first()
+    assert (row.lat, row.lon, row.found) == (Decimal("51.250000"), Decimal("5.500000"), True)
+
+
+def test_wide_grid_has_a_column_per_month(spark):
+    monthly = spark.createDataFrame([("2024-01", "A", "R", "st.a", 1.0, 2.0), ("2024-02", "B", "R", "st.b", 3.0, 4.0)],
+                                    "month string, name string, river string, code string, avg_cm double, max_cm double")
+    rows = {r.code: r for r in views.wide(views.level_grid(monthly), "month", "avg_cm").collect()}
+    assert rows["st.a"]["2024-01"] == 1.0 and rows["st.a"]["2024-02"] is None
