@@ -7,16 +7,19 @@ watermark: a late reading is accepted whenever its date is in the calendar.
 
 Exactly-once comes from two things: the stream's checkpoint records which
 files each batch consumed, and a batch that is replayed after a failure
-finds its own rows already in the fact table and appends nothing.  The first
-row per key across batches is the first in ingest order provided files land
-in ingest order (file source order is arrival order).
+finds its own rows already in the fact table and changes nothing.  Fact rows
+carry their ingest file and line, so when a file lands late with an earlier
+row for a key the stream already wrote, that row replaces the later one: the
+first row in ingest order wins whatever batch it came in.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.operators import warehouse as wh
@@ -31,19 +34,54 @@ RAW_SCHEMA = ("station_code string, timestamp string, value_cm string, grootheid
 
 def load_batch(batch: DataFrame, batch_id: int, dim_station: DataFrame, target: str, work: str,
                loaded: DataFrame | None = None) -> None:
-    """Load one micro-batch into the fact table at ``target`` (idempotent on replay)."""
+    """Load one micro-batch into the fact table at ``target`` (idempotent on replay).
+
+    Keys in ``loaded`` are never touched.  A key the stream already wrote is
+    replaced only when this batch holds an earlier row in ingest order (a file
+    that landed late); those corrections rewrite just the quantity-and-year
+    partitions they fall in.  Everything is staged under ``work`` first, so a
+    replayed batch finds its rows in place and changes nothing.
+    """
     spark = batch.sparkSession
-    classified = wh.classify_raw(batch, dim_station)
-    keys = [df.select(*wh.FACT_KEY, "year") for df in (loaded, read_if_present(spark, target)) if df is not None]
-    existing = keys[0]
-    for more in keys[1:]:
-        existing = existing.unionByName(more)
-    staged_path = os.path.join(work, "staged", f"batch={batch_id}")
-    wh.stage_new_facts(classified, existing).write.mode("overwrite").parquet(staged_path)
+    key = [*wh.FACT_KEY, "year"]
+    classified = wh.classify_raw(batch, dim_station).persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = wh.first_loadable(classified)
+    if loaded is not None:
+        firsts = firsts.join(loaded.select(*key), key, "left_anti")
+    current = read_if_present(spark, target)
+    staged_new = os.path.join(work, "staged", f"batch={batch_id}")
+    staged_fix = os.path.join(work, "corrections", f"batch={batch_id}")
+    if current is None:
+        new, fixes = firsts, None
+    else:
+        seen = current.select(*key, F.col("ingest_file").alias("seen_file"), F.col("ingest_line").alias("seen_line"))
+        matched = firsts.join(seen, key, "left")
+        new = matched.where(F.col("seen_file").isNull()).drop("seen_file", "seen_line")
+        fixes = (matched.where(F.col("seen_file").isNotNull()
+                               & wh.earlier(F.col("ingest_file"), F.col("ingest_line"),
+                                            F.col("seen_file"), F.col("seen_line")))
+                        .drop("seen_file", "seen_line"))
+    new.write.mode("overwrite").parquet(staged_new)
+    if fixes is not None:
+        fixes.write.mode("overwrite").parquet(staged_fix)
     wh.rejected_rows(classified).write.mode("overwrite").parquet(os.path.join(work, "rejects", f"batch={batch_id}"))
-    staged = spark.read.parquet(staged_path)
-    if not staged.isEmpty():
-        write_fact_table(staged, target, mode="append")
+    classified.unpersist()
+    appended = spark.read.parquet(staged_new)
+    if not appended.isEmpty():
+        write_fact_table(appended, target, mode="append")
+    if fixes is not None:
+        corrections = spark.read.parquet(staged_fix)
+        if not corrections.isEmpty():
+            replace_rows(spark, target, corrections, os.path.join(work, "rewrite", f"batch={batch_id}"))
+
+
+def replace_rows(spark: SparkSession, target: str, corrections: DataFrame, scratch: str) -> None:
+    """Replace the rows of ``corrections``' keys in ``target``, rewriting only the partitions they touch."""
+    touched = corrections.select("grootheid", "year").distinct()
+    current = spark.read.parquet(target).join(F.broadcast(touched), ["grootheid", "year"], "left_semi")
+    kept = current.join(corrections.select(*wh.FACT_KEY, "year"), [*wh.FACT_KEY, "year"], "left_anti")
+    kept.unionByName(corrections).write.mode("overwrite").parquet(scratch)
+    write_fact_table(spark.read.parquet(scratch), target, mode="overwrite")
 
 
 def start_continuous_load(spark: SparkSession, landing: str, dim_station: DataFrame, target: str, work: str,
@@ -57,9 +95,6 @@ def start_continuous_load(spark: SparkSession, landing: str, dim_station: DataFr
     ``processing_time`` triggers until stopped.
     """
     use_utc(spark)
-    if loaded is None:
-        loaded = spark.createDataFrame([], "station_id bigint, measured_at timestamp, proces_type string, "
-                                           "grootheid string, year int")
     stream = (spark.readStream.format("parquet").schema(RAW_SCHEMA)
                    .option("maxFilesPerTrigger", files_per_batch).load(landing))
     writer = (stream.writeStream.queryName("continuous_load")

@@ -163,6 +163,23 @@ def test_stream_load_equals_batch_load(spark, sf001, scratch):
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.inserted_rows.select(*cols).collect())
 
 
+def test_late_file_replaces_rows_loaded_from_later_files(spark, sf001, scratch):
+    raw, dim = read_table(spark, sf001, "readings_raw"), read_table(spark, sf001, "dim_station")
+    landing_dir = os.path.join(scratch, "landing")
+    run = F.regexp_extract("source_file", r"^([^/]*)/", 1)
+    runs = ("run00000", "run00001", "run00002")
+    for name in reversed(runs):
+        raw.where(run == name).coalesce(1).write.mode("append").parquet(landing_dir)
+    target = os.path.join(scratch, "stream_fact")
+    start_continuous_load(spark, landing_dir, dim, target, os.path.join(scratch, "sw"),
+                          os.path.join(scratch, "ckpt")).awaitTermination()
+    batch = load_readings(spark, raw.where(run.isin(*runs)), dim, os.path.join(scratch, "batch_fact"),
+                          os.path.join(scratch, "bw"))
+    cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm", "status", "ingest_file", "ingest_line"]
+    assert sorted(spark.read.parquet(target).select(*cols).collect()) == sorted(
+        batch.inserted_rows.select(*cols).collect())
+
+
 def test_upstream_lag_recovers_a_known_delay(spark):
     hours = pd.date_range("2024-01-01", periods=400, freq="h", tz="UTC")
     rng = np.random.default_rng(7)
