@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def co_partitioned_joins(spark: SparkSession):
+    """Within the block, let a join reuse a hash partitioning on a subset of its keys.
+
+    Used when one side is a table bucketed on the leading key columns and the
+    other side was partitioned the same way: the join then moves no rows.
+    Outside such joins Spark's default (all keys) guards against skew.
+    """
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield spark
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job's outputs under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

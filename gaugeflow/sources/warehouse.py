@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Tables of the warehouse and the landing zone, by name.
 TABLE_NAMES = (
@@ -64,3 +65,27 @@ def write_version(df: DataFrame, base: str, name: str, version: str) -> str:
     path = os.path.join(base, name, f"version={version}")
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+#: Bucket columns of the fact table: the leading part of its key.  Including
+#: the time spreads a station that holds many readings over all buckets.
+FACT_BUCKET_COLUMNS = ("station_id", "measured_at")
+
+
+def save_bucketed_facts(df: DataFrame, name: str, path: str, buckets: int, mode: str = "overwrite") -> None:
+    """Write fact rows as a catalog table partitioned by quantity and year and bucketed on station and time.
+
+    Rows are first hash-partitioned exactly as the buckets are, so each task
+    writes one file per bucket and partition.  Joins and groupings on the
+    fact key (the load's anti-join, kind and quantity pairings) then read the
+    table bucket by bucket without shuffling it.  Rows loaded before lineage
+    was kept get NULL ``ingest_file`` and ``ingest_line``.
+    """
+    for name_, dtype in (("ingest_file", "string"), ("ingest_line", "bigint")):
+        if name_ not in df.columns:
+            df = df.withColumn(name_, F.lit(None).cast(dtype))
+    (df.repartition(buckets, *FACT_BUCKET_COLUMNS)
+       .write.mode(mode).option("path", path)
+       .partitionBy("grootheid", "year")
+       .bucketBy(buckets, *FACT_BUCKET_COLUMNS).sortBy(*FACT_BUCKET_COLUMNS)
+       .saveAsTable(name))

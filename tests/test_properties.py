@@ -202,3 +202,38 @@ def test_report_plans_broadcast_prune_and_stay_in_the_jvm(spark, sf001):
     assert "ReadSchema: struct<station_id:bigint,measured_at:timestamp,value_cm:decimal(18,6)" in plan
     for name in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert name not in plan
+
+
+def test_load_into_a_bucketed_table_moves_only_new_rows(spark, sf001, scratch):
+    from gaugeflow.operators import warehouse as wh
+    from gaugeflow.session import co_partitioned_joins
+    from gaugeflow.sources.warehouse import save_bucketed_facts
+
+    raw, dim = read_table(spark, sf001, "readings_raw"), read_table(spark, sf001, "dim_station")
+    path = os.path.join(scratch, "facts")
+    save_bucketed_facts(read_table(spark, sf001, "fact_readings"), "facts_bucketed", path, 8)
+    facts_table = spark.table("facts_bucketed")
+    classified = wh.classify_raw(raw, dim)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with co_partitioned_joins(spark):
+            plan = wh.stage_new_facts(classified, facts_table, 8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    fact_side = plan[plan.index("SortMergeJoin"):]
+    scan = [line for line in fact_side.split("\n") if "facts_bucketed" in line][0]
+    assert "Bucketed: true" in scan
+    keyed = [line for line in plan.split("\n") if "Exchange hashpartitioning(station_id" in line]
+    assert len(keyed) == 1
+    plain = load_readings(spark, raw, dim, os.path.join(scratch, "plain"), os.path.join(scratch, "w1"),
+                          loaded=read_table(spark, sf001, "fact_readings"))
+    result = load_readings(spark, raw, dim, path, os.path.join(scratch, "w2"), bucketed_table="facts_bucketed",
+                           buckets=8)
+    cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm"]
+    assert sorted(result.inserted_rows.select(*cols).collect()) == sorted(plain.inserted_rows.select(*cols).collect())
+    again = load_readings(spark, raw, dim, path, os.path.join(scratch, "w3"), bucketed_table="facts_bucketed",
+                          buckets=8)
+    assert again.inserted == 0
