@@ -164,3 +164,23 @@ def daily_levels(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_ve
         F.col("max_value").alias("max_cm"), "limit_cm",
         F.when(F.col("limit_cm").isNotNull(), F.coalesce(F.col("max_value") > F.col("limit_cm"), F.lit(False)))
          .alias("above_limit"))
+
+
+def station_freshness(fact: DataFrame, dim_station: DataFrame, stale_hours: float = 24.0) -> DataFrame:
+    """Per station: its latest observed level time and value, and hours behind the network's latest reading.
+
+    ``stale`` marks stations more than ``stale_hours`` behind, i.e. gauges
+    that stopped reporting while others went on.
+    """
+    from gaugeflow.operators.reports import LEVEL, select_series
+
+    latest = (select_series(fact, LEVEL)
+              .groupBy("station_id")
+              .agg(F.max("measured_at").alias("last_measured_at"),
+                   F.max_by("value_cm", "measured_at").alias("last_value_cm"),
+                   F.count(F.lit(1)).alias("rows")))
+    stations = latest.join(bounded_broadcast(dim_station.select("station_id", "code", "name", "river")), "station_id")
+    newest = stations.agg(F.max("last_measured_at")).first()[0]
+    behind = (F.lit(newest).cast("timestamp").cast("long") - F.col("last_measured_at").cast("long")) / 3600.0
+    return stations.select("code", "name", "river", "last_measured_at", "last_value_cm", "rows",
+                           behind.alias("hours_behind"), (behind > stale_hours).alias("stale"))

@@ -215,3 +215,22 @@ WITH g AS (
   WHERE f.proces_type = 'meting' AND f.grootheid = 'WATHTE' GROUP BY ALL)
 SELECT *, CASE WHEN limit_cm IS NOT NULL THEN coalesce(max_cm > limit_cm, false) END AS above_limit FROM g
 """
+
+
+def station_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Latest observed level per station and how far it lags the network."""
+    return views.station_freshness(*_facts(spark, base))
+
+
+#: Station freshness, restated for DuckDB.
+STATION_FRESHNESS_SQL = """
+WITH l AS (SELECT station_id, max(measured_at) AS last_measured_at, arg_max(value_cm, measured_at) AS last_value_cm,
+                  count(*) AS rows
+           FROM fact_readings WHERE proces_type = 'meting' AND grootheid = 'WATHTE' GROUP BY station_id),
+j AS (SELECT d.code, d.name, d.river, l.* FROM l JOIN dim_station d USING (station_id)),
+n AS (SELECT max(last_measured_at) AS newest FROM j)
+SELECT code, name, river, last_measured_at, last_value_cm, rows,
+       (epoch(n.newest) - epoch(last_measured_at)) / 3600.0 AS hours_behind,
+       (epoch(n.newest) - epoch(last_measured_at)) / 3600.0 > 24 AS stale
+FROM j, n
+"""

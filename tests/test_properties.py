@@ -237,3 +237,43 @@ def test_load_into_a_bucketed_table_moves_only_new_rows(spark, sf001, scratch):
     again = load_readings(spark, raw, dim, path, os.path.join(scratch, "w3"), bucketed_table="facts_bucketed",
                           buckets=8)
     assert again.inserted == 0
+
+
+def test_bundle_round_trips_every_report_row(spark, sf001, scratch):
+    import json
+
+    from gaugeflow.plans.views import build_bundle, report_lists
+
+    fact, dim = read_table(spark, sf001, "fact_readings"), read_table(spark, sf001, "dim_station")
+    lines, sizes = build_bundle(spark, fact, dim, scratch)
+    reports_now = report_lists(spark, fact, dim, os.path.join(scratch, "again"))
+    parsed = {}
+    for r in lines.collect():
+        parsed.setdefault(r.list, []).append(json.loads(r.json))
+    assert parsed["generated"][0]["generated"]
+    for name, df in reports_now.items():
+        want = sorted(json.dumps({k: (float(v) if hasattr(v, "as_tuple") else v) for k, v in row.asDict().items()},
+                                 default=str, sort_keys=True) for row in df.collect())
+        got = sorted(json.dumps(d, default=str, sort_keys=True) for d in parsed[name])
+        assert got == want, name
+    by_list = {r.list: r for r in sizes.collect()}
+    total_bytes = sum(len(r.json) + 1 for r in lines.collect() if r.list != "generated")
+    assert by_list["ALL"].bytes == total_bytes
+    assert by_list["ALL"].rows == sum(len(v) for k, v in parsed.items() if k != "generated")
+
+
+def test_level_model_beats_persistence_on_held_out_hours(spark):
+    rng = np.random.default_rng(3)
+    hours = pd.date_range("2024-01-01", periods=24 * 40, freq="h", tz="UTC")
+    rows = []
+    for sid in (1, 2):
+        level, trend = 500.0, 0.0
+        for t in hours:
+            trend = 0.95 * trend + rng.normal(0, 1.0)
+            level += trend
+            rows.append((sid, t.strftime("%Y-%m-%d %H:%M"), round(level, 1)))
+    dim = stations(spark, [(1, "a.r", "A", "R", 1), (2, "b.r", "B", "R", 1)])
+    scores = hydrology.level_forecast_model(facts(spark, rows), dim, horizon_hours=6).collect()
+    assert len(scores) == 2
+    for s in scores:
+        assert s.test_rows > 100 and s.skill > 0.2
