@@ -33,9 +33,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app: str = "gaugeflow", **conf: str) -> SparkSession:
-    """A session for local runs and tests; clusters pass their own settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "gaugeflow", **conf: str) -> SparkSession:
+    """A session with the library's settings; ``master=None`` keeps the one spark-submit gives."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.shuffle.partitions": "8",

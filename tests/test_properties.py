@@ -277,3 +277,21 @@ def test_level_model_beats_persistence_on_held_out_hours(spark):
     assert len(scores) == 2
     for s in scores:
         assert s.test_rows > 100 and s.skill > 0.2
+
+
+def test_stored_responses_reach_the_fact_table_through_landed_csv(spark, sf001, scratch):
+    from gaugeflow.operators import warehouse as wh
+    from gaugeflow.plans.ingest import fetch_to_landing
+
+    stored, dim = read_table(spark, sf001, "api_responses"), read_table(spark, sf001, "dim_station")
+    flat = fetch_to_landing(spark, stored, "WATHTE", "NAP", "_3y", os.path.join(scratch, "fetch"))
+    landed = landing.read_landed_readings(spark, os.path.join(scratch, "fetch", "raw"))
+    assert landed.count() == flat.count()
+    result = load_readings(spark, landed, dim, os.path.join(scratch, "fact"), os.path.join(scratch, "work"))
+    assert result.raw_rows == result.inserted + result.duplicate + result.rejected
+    assert result.inserted > 0
+    loaded = result.inserted_rows.select("station_id", "measured_at", "proces_type", "value_cm")
+    expected = (wh.classify_raw(flat.withColumn("source_file", F.lit("x")).withColumn("line_no", F.lit(0)), dim)
+                  .where("reject_reason IS NULL")
+                  .select("station_id", "measured_at", "proces_type").distinct())
+    assert loaded.select("station_id", "measured_at", "proces_type").distinct().count() == expected.count()
