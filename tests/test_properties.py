@@ -295,3 +295,21 @@ def test_stored_responses_reach_the_fact_table_through_landed_csv(spark, sf001,
                   .where("reject_reason IS NULL")
                   .select("station_id", "measured_at", "proces_type").distinct())
     assert loaded.select("station_id", "measured_at", "proces_type").distinct().count() == expected.count()
+
+
+def test_line_numbers_follow_the_file_when_it_is_split(spark, scratch):
+    folder = os.path.join(scratch, "split")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "st.a_3y.csv"), "w") as f:
+        f.write(landing.CURRENT_HEADER + "\n")
+        for i in range(1, 30001):
+            f.write(f"st.a,2024-01-01T00:00:00Z,{i},WATHTE,meting,NAP,00,status text for line {i:05d}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        rows = landing.read_landed_readings(spark, folder).select("line_no", "value_cm").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 30000
+    assert all(r.line_no == int(r.value_cm) for r in rows)
