@@ -55,7 +55,7 @@ def load_batch(batch: DataFrame, batch_id: int, dim_station: DataFrame, target:
         new, fixes = firsts, None
     else:
         seen = current.select(*key, F.col("ingest_file").alias("seen_file"), F.col("ingest_line").alias("seen_line"))
-        matched = firsts.join(seen, key, "left")
+        matched = firsts.join(seen, key, "left").persist(StorageLevel.MEMORY_AND_DISK)
         new = matched.where(F.col("seen_file").isNull()).drop("seen_file", "seen_line")
         fixes = (matched.where(F.col("seen_file").isNotNull()
                                & wh.earlier(F.col("ingest_file"), F.col("ingest_line"),
@@ -64,6 +64,7 @@ def load_batch(batch: DataFrame, batch_id: int, dim_station: DataFrame, target:
     new.write.mode("overwrite").parquet(staged_new)
     if fixes is not None:
         fixes.write.mode("overwrite").parquet(staged_fix)
+        matched.unpersist()
     wh.rejected_rows(classified).write.mode("overwrite").parquet(os.path.join(work, "rejects", f"batch={batch_id}"))
     classified.unpersist()
     appended = spark.read.parquet(staged_new)
