@@ -32,13 +32,6 @@ def date_key(ts_or_date: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def key_to_date(key: Column) -> Column:
-    """Date of a ``YYYYMMDD`` integer key."""
-    return F.make_date(F.floor(key / 10000).cast("int"),
-                       F.floor((key % 10000) / 100).cast("int"),
-                       (key % 100).cast("int"))
-
-
 def calendar_season(month: Column) -> Column:
     """Meteorological season of a month number: Dec-Feb winter, Mar-May spring, Jun-Aug summer, Sep-Nov autumn."""
     return (F.when(month.isin(12, 1, 2), F.lit("winter"))

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import mean_half_up, quality_code
-from gaugeflow.functions.times import parse_instant
-from gaugeflow.operators.joins import bounded_broadcast
 
 #: Default coverage period of the historical fetch.
 COVERAGE_PERIOD = (dt.date(2023, 1, 1), dt.date(2026, 3, 31))
@@ -137,8 +135,3 @@ def late_arrivals(conformed: DataFrame) -> DataFrame:
                        F.max(F.when(F.col("late"), lag_minutes)).cast("bigint").alias("max_late_minutes"))
                   .withColumn("late_share", F.col("late_rows") / F.col("rows"))
                   .select("station_code", "rows", "late_rows", "late_share", "max_late_minutes"))
-
-
-def parse_times(raw: DataFrame) -> DataFrame:
-    """Raw rows with their parsed UTC instant (helper for quality reports)."""
-    return raw.withColumn("measured_at", parse_instant(F.col("timestamp")))
