@@ -14,7 +14,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap; a larger
     table falls back to a shuffled join that adaptive execution can still
-    turn into a broadcast once it sees the real sizes.
+    turn into a broadcast once it sees the real sizes.  Use it for stored
+    small tables (dimensions, parameters); a small table derived from the
+    facts is joined plainly, since counting it would recompute it, and
+    adaptive execution broadcasts it from its measured shuffle size.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

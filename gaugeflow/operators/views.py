@@ -66,7 +66,7 @@ def grid(values: DataFrame, axis_rows: DataFrame, codes: DataFrame, axis: str, v
     pairs = codes.select("code").distinct().select(
         "code", F.explode(F.array(*[F.lit(p).cast(axis_type) for p in points]).cast(f"array<{axis_type}>"))
         .alias(axis))
-    joined = pairs.join(bounded_broadcast(values.select("code", axis, value)), ["code", axis], "left")
+    joined = pairs.join(values.select("code", axis, value), ["code", axis], "left")
     filled = F.col(value) if fill is None else F.coalesce(F.col(value), fill)
     return joined.select("code", axis, filled.alias(value))
 

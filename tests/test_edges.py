@@ -244,3 +244,15 @@ def test_wide_grid_has_a_column_per_month(spark):
                                     "month string, name string, river string, code string, avg_cm double, max_cm double")
     rows = {r.code: r for r in views.wide(views.level_grid(monthly), "month", "avg_cm").collect()}
     assert rows["st.a"]["2024-01"] == 1.0 and rows["st.a"]["2024-02"] is None
+
+
+def test_duplicate_keys_and_backfill_collisions(spark):
+    dim = stations(spark, [(1, "st.a", "A", "R", 100)])
+    rows = [(1, "2024-01-01 10:00", 5)] * 3 + [(1, "2024-01-01 10:10", 6), (9, "2024-01-01 10:20", 7)]
+    fact = facts(spark, rows)
+    rules = sorted((r.rule, r.station_id) for r in warehouse.constraint_violations(fact, dim).collect())
+    assert rules == [("duplicate_key", 1)] * 3 + [("unknown_station", 9)]
+    legacy = fact.where("measured_at = '2024-01-01 10:10:00'").unionByName(
+        fact.where("measured_at = '2024-01-01 10:10:00'").withColumn("grootheid", F.lit(None).cast("string")))
+    clean, collisions = warehouse.backfill_quantity(legacy)
+    assert clean.count() == 0 and collisions.count() == 2
