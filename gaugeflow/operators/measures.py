@@ -154,17 +154,29 @@ def threshold_matrix(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
                      .agg(F.count_if(F.col("max_value") > F.col("limit_value")).alias("days_above")))
 
 
-def breach_rate(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_verhoogd") -> DataFrame:
-    """Share of observed level readings above the station's limit, per station and year."""
+def breach_rate(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_verhoogd",
+                period: str = "year") -> DataFrame:
+    """Share of observed level readings above the station's limit, per station and ``period``.
+
+    ``period`` is ``year`` (UTC year) or ``season`` (meteorological season of
+    the UTC date, all years together).
+    """
     observed = select_series(fact, LEVEL).select("station_id", "measured_at", "value_cm")
     stations = bounded_broadcast(dim_station.where(F.col(limit).isNotNull()).select("station_id", "code", limit))
     joined = observed.join(stations, "station_id")
-    counted = (joined.groupBy("code", F.year(F.to_date("measured_at")).alias("year"))
+    day = F.to_date("measured_at")
+    key = F.year(day) if period == "year" else calendar_season(F.month(day))
+    counted = (joined.groupBy("code", key.alias(period))
                      .agg(F.count("value_cm").alias("readings"),
                           F.count_if(F.col("value_cm") > F.col(limit)).alias("above")))
     return counted.withColumn("rate", F.try_divide(F.col("above").cast("double"), F.col("readings")))
 
 
+def breach_rate_by_season(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_verhoogd") -> DataFrame:
+    """Share of observed level readings above the station's limit, per station and meteorological season."""
+    return breach_rate(fact, dim_station, limit, period="season")
+
+
 def top_breaching_station(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Per year, the station with the most days above its limit; ties go to the smallest code."""
     days = threshold_days(fact, dim_station)

@@ -70,6 +70,11 @@ def breach_rate(spark: SparkSession, base: str) -> DataFrame:
     return measures.breach_rate(*_tables(spark, base, "fact_readings", "dim_station"))
 
 
+def breach_rate_by_season(spark: SparkSession, base: str) -> DataFrame:
+    """Share of observed readings above the slightly-raised limit per station and season."""
+    return measures.breach_rate_by_season(*_tables(spark, base, "fact_readings", "dim_station"))
+
+
 def top_breaching_station(spark: SparkSession, base: str) -> DataFrame:
     """The station with the most days above its limit, per year."""
     return measures.top_breaching_station(*_tables(spark, base, "fact_readings", "dim_station"))
@@ -229,6 +234,19 @@ FROM fact_readings f JOIN dim_station d USING (station_id)
 WHERE {_OBS} AND d.licht_verhoogd IS NOT NULL GROUP BY ALL
 """
 
+#: Share of readings above the limit per season, restated for DuckDB.
+BREACH_RATE_BY_SEASON_SQL = f"""
+SELECT d.code,
+       CASE WHEN month({_DAY}) IN (12, 1, 2) THEN 'winter' WHEN month({_DAY}) IN (3, 4, 5) THEN 'spring'
+            WHEN month({_DAY}) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
+       count(f.value_cm) AS readings,
+       count(*) FILTER (WHERE f.value_cm > d.licht_verhoogd) AS above,
+       CASE WHEN count(f.value_cm) > 0
+            THEN (count(*) FILTER (WHERE f.value_cm > d.licht_verhoogd)) / count(f.value_cm) END AS rate
+FROM fact_readings f JOIN dim_station d USING (station_id)
+WHERE {_OBS} AND d.licht_verhoogd IS NOT NULL GROUP BY ALL
+"""
+
 _THRESHOLD_DAYS = f"""
 SELECT d.code, year({_DAY}) AS year, count(DISTINCT {_DAY}) AS days_above
 FROM fact_readings f JOIN dim_station d USING (station_id)
