@@ -313,3 +313,29 @@ def test_line_numbers_follow_the_file_when_it_is_split(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 30000
     assert all(r.line_no == int(r.value_cm) for r in rows)
+
+
+def test_stream_restarted_after_a_stop_neither_loses_nor_repeats(spark, sf001, scratch):
+    import time
+
+    raw, dim = read_table(spark, sf001, "readings_raw"), read_table(spark, sf001, "dim_station")
+    landing_dir = os.path.join(scratch, "landing")
+    run = F.regexp_extract("source_file", r"^([^/]*)/", 1)
+    runs = ("run00000", "run00001", "run00002", "run00003")
+    for name in runs:
+        raw.where(run == name).coalesce(1).write.mode("append").parquet(landing_dir)
+    target, work, ckpt = (os.path.join(scratch, n) for n in ("fact", "work", "ckpt"))
+    first = start_continuous_load(spark, landing_dir, dim, target, work, ckpt, files_per_batch=1,
+                                  available_now=False, processing_time="1 second")
+    deadline = time.time() + 120
+    while (first.lastProgress is None or first.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.5)
+    first.stop()
+    partial = spark.read.parquet(target).count()
+    start_continuous_load(spark, landing_dir, dim, target, work, ckpt, files_per_batch=1).awaitTermination()
+    batch = load_readings(spark, raw.where(run.isin(*runs)), dim, os.path.join(scratch, "batch"),
+                          os.path.join(scratch, "bw"))
+    streamed = spark.read.parquet(target)
+    cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm", "ingest_file", "ingest_line"]
+    assert 0 < partial <= streamed.count()
+    assert sorted(streamed.select(*cols).collect()) == sorted(batch.inserted_rows.select(*cols).collect())
