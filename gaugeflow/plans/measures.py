@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import joins, measures, quality, reports, series
+from gaugeflow.plans.warehouse import FIRST_LOADABLE_SQL
 from gaugeflow.session import run_folder, use_utc
 from gaugeflow.sources.warehouse import read_table
 
@@ -115,6 +116,18 @@ def rating_curve_fit(spark: SparkSession, base: str) -> DataFrame:
     return series.rating_curve_fit(*_tables(spark, base, "fact_readings"))
 
 
+def rating_curve_from_raw(spark: SparkSession, base: str) -> DataFrame:
+    """Power-law fit of discharge on level per station from the conformed landed readings.
+
+    The raw readings are conformed and reduced to the first loadable row per
+    fact key, exactly as a load would keep them, and the fit runs on those.
+    """
+    from gaugeflow.operators import warehouse as wh
+
+    raw, dim = _tables(spark, base, "readings_raw", "dim_station")
+    return series.rating_curve_fit(wh.first_loadable(wh.classify_raw(raw, dim)))
+
+
 def trailing_window(spark: SparkSession, base: str) -> DataFrame:
     """Fact rows of the last 7 days before the end of the loaded period."""
     (fact,) = _tables(spark, base, "fact_readings")
@@ -316,6 +329,19 @@ SELECT station_id, count(*) AS pairs, regr_intercept(y, x) AS a, regr_slope(y, x
 FROM p GROUP BY station_id HAVING count(*) >= 100
 """
 
+#: Rating curve fit over the first loadable raw rows, restated for DuckDB.
+RATING_CURVE_FROM_RAW_SQL = f"""
+WITH first_rows AS ({FIRST_LOADABLE_SQL}),
+l AS (SELECT station_id, measured_at, value_cm FROM first_rows
+      WHERE proces_type = 'meting' AND grootheid = 'WATHTE' AND value_cm > 0),
+q AS (SELECT station_id, measured_at, value_cm FROM first_rows
+      WHERE proces_type = 'meting' AND grootheid = 'Q' AND value_cm > 0),
+p AS (SELECT l.station_id, ln(CAST(l.value_cm AS DOUBLE)) AS x, ln(CAST(q.value_cm AS DOUBLE)) AS y
+      FROM l JOIN q USING (station_id, measured_at))
+SELECT station_id, count(*) AS pairs, regr_intercept(y, x) AS a, regr_slope(y, x) AS b, regr_r2(y, x) AS r2
+FROM p GROUP BY station_id HAVING count(*) >= 100
+"""
+
 #: The trailing 7-day window, restated for DuckDB.
 TRAILING_WINDOW_SQL = """
 SELECT station_id, measured_at, proces_type, grootheid, value_cm FROM fact_readings
