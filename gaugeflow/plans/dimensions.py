@@ -58,7 +58,9 @@ def seed_stations(spark: SparkSession, base: str) -> DataFrame:
     """Station dimension with newly listed stations added, written as a new version."""
     dim, listed = _read(spark, base, "dim_station", "station_list")
     new_dim, added = dims.seed_stations(dim, listed)
-    written = _publish(spark, "dim_station", {"dim_station": new_dim})
+    written = _publish(spark, "dim_station", {
+        "dim_station": new_dim,
+        "added": added.agg(F.count(F.lit(1)).alias("stations_added"))})
     return written["dim_station"].select("station_id", "code", "name", "river", "region")
 
 
@@ -77,7 +79,9 @@ def add_coordinates(spark: SparkSession, base: str) -> DataFrame:
     updated = dims.apply_coordinates(dim, locations)
     written = _publish(spark, "dim_station", {
         "dim_station": updated.drop("found"),
-        "coordinates": updated.select("station_id", "code", "lat", "lon", "found")})
+        "coordinates": updated.select("station_id", "code", "lat", "lon", "found"),
+        "without_coordinates": updated.where(~F.col("found") & (F.col("lat").isNull() | F.col("lon").isNull()))
+                                      .select("station_id", "code")})
     return written["coordinates"]
 
 
