@@ -92,10 +92,12 @@ def upstream_lag(fact: DataFrame, dim_station: DataFrame, max_lag: int = MAX_LAG
     gauges are correlated at every shift from ``-max_lag`` to ``max_lag``
     hours; the best shift is the travel time (positive: downstream follows).
     Hourly series are assembled per pair by Spark and each pair's shifts are
-    scored in one pandas task, bounded by the hours of the period.
+    scored in one pandas task, bounded by the hours of the period.  The
+    hourly table is checkpointed, since ordering, pairing and scoring all
+    read it.
     """
-    hourly = hourly_levels(fact)
-    pairs = neighbour_pairs(hourly, dim_station)
+    hourly = hourly_levels(fact).checkpoint()
+    pairs = neighbour_pairs(hourly, dim_station).checkpoint()
     pair_cols = ["river", "upstream_code", "downstream_code"]
     ups = hourly.join(pairs.select(F.col("up_id").alias("station_id"), *pair_cols), "station_id") \
                 .withColumn("role", F.lit("up"))
@@ -128,12 +130,14 @@ def level_forecast_model(fact: DataFrame, dim_station: DataFrame, horizon_hours:
     Training uses the hours before the ``1 - test_share`` time quantile, the
     test the hours after, so the score is on unseen later observations.  Per
     station: test rows, model RMSE and MAE in cm, the RMSE of persistence
-    (no change) and the skill (1 - model RMSE / persistence RMSE).
+    (no change) and the skill (1 - model RMSE / persistence RMSE).  The
+    feature table is checkpointed once; the split, the fit and the scoring
+    all read it.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    features = forecast_features(hourly_levels(fact), horizon_hours)
+    features = forecast_features(hourly_levels(fact), horizon_hours).checkpoint()
     cutoff = features.agg(F.percentile_approx("hour", 1 - test_share, 10000)).first()[0]
     if cutoff is None:
         return fact.sparkSession.createDataFrame([], FORECAST_SCORE_SCHEMA)

@@ -59,7 +59,9 @@ def grid(values: DataFrame, axis_rows: DataFrame, codes: DataFrame, axis: str, v
     """Every (code, axis value) pair, with ``value`` where present and ``fill`` elsewhere.
 
     The axis (months or years) is bounded by the calendar, so it is collected
-    as a short sorted list and exploded per code.
+    as a short sorted list and exploded per code.  Callers pass report rows
+    that are already materialized (checkpointed), since the axis, the codes
+    and the values all read them.
     """
     points = [r[0] for r in axis_rows.select(axis).distinct().orderBy(axis).collect()]
     axis_type = axis_rows.schema[axis].dataType.simpleString()

@@ -39,17 +39,17 @@ def facet_values(spark: SparkSession, base: str, river: str | None = None) -> Da
 
 def level_grid(spark: SparkSession, base: str, river: str | None = None, station: str | None = None) -> DataFrame:
     """Station by month grid of mean levels."""
-    return views.level_grid(rep.monthly_levels(*_facts(spark, base)), river, station)
+    return views.level_grid(rep.monthly_levels(*_facts(spark, base)).checkpoint(), river, station)
 
 
 def discharge_grid(spark: SparkSession, base: str, river: str | None = None, station: str | None = None) -> DataFrame:
     """Station by month grid of mean discharge."""
-    return views.discharge_grid(rep.monthly_discharge(*_facts(spark, base)), river, station)
+    return views.discharge_grid(rep.monthly_discharge(*_facts(spark, base)).checkpoint(), river, station)
 
 
 def threshold_grid(spark: SparkSession, base: str, river: str | None = None, station: str | None = None) -> DataFrame:
     """Station by year grid of days above the limit."""
-    return views.threshold_grid(rep.threshold_days(*_facts(spark, base)), river, station)
+    return views.threshold_grid(rep.threshold_days(*_facts(spark, base)).checkpoint(), river, station)
 
 
 def report_lists(spark: SparkSession, fact: DataFrame, dim_station: DataFrame, folder: str) -> dict[str, DataFrame]:
