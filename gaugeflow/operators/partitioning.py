@@ -14,14 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+#: Most partitions one input split is dealt out to; keeps small inputs on a large cluster from
+#: being cut into thousands of tiny tasks.
+MAX_SPREAD_PER_SPLIT = 8
+
+
 def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism).
+    """``df`` spread towards ``min_partitions`` partitions (default: the cluster's parallelism).
 
-    Rows are dealt out by a hash of ``keys`` (a unique or near-unique key such
-    as the ingest order), which is deterministic: a recomputed task after an
-    executor loss receives exactly the same rows.
+    A scan with fewer splits is dealt out to at most ``MAX_SPREAD_PER_SPLIT``
+    partitions per split.  Rows are dealt out by a hash of ``keys`` (a unique
+    or near-unique key such as the ingest order), which is deterministic: a
+    recomputed task after an executor loss receives exactly the same rows.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    if current >= wanted:
         return df
-    return df.repartition(target, *keys)
+    return df.repartition(min(wanted, current * MAX_SPREAD_PER_SPLIT), *keys)
