@@ -11,6 +11,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
+import sys
+
+if not __package__:
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from gaugeflow.plans import catalogue, dimensions, ingest, measures, raw, reports, views, warehouse
 
