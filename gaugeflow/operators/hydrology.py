@@ -145,6 +145,8 @@ def level_forecast_model(fact: DataFrame, dim_station: DataFrame, horizon_hours:
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(features)
     train = assembled.where(F.col("hour") < cutoff)
     test = assembled.where(F.col("hour") >= cutoff)
+    if train.isEmpty():
+        return fact.sparkSession.createDataFrame([], FORECAST_SCORE_SCHEMA)
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(train)
     scored = model.transform(test).withColumn("err", F.col("prediction") - F.col("label"))
     per_station = scored.groupBy("station_id").agg(

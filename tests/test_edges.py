@@ -256,3 +256,11 @@ def test_duplicate_keys_and_backfill_collisions(spark):
         fact.where("measured_at = '2024-01-01 10:10:00'").withColumn("grootheid", F.lit(None).cast("string")))
     clean, collisions = warehouse.backfill_quantity(legacy)
     assert clean.count() == 0 and collisions.count() == 2
+
+
+def test_forecast_model_on_too_little_history_gives_no_scores(spark):
+    from gaugeflow.operators import hydrology
+
+    dim = stations(spark, [(1, "st.a", "A", "R", 100)])
+    fact = facts(spark, [(1, "2024-01-01 10:00", 5), (1, "2024-01-01 11:00", 6)])
+    assert hydrology.level_forecast_model(fact, dim).count() == 0
