@@ -1,10 +1,13 @@
 """The warehouse reports: monthly rollups, threshold days, summaries.
 
-Every report starts from the observed series of one quantity and first
-reduces it to one row per station and UTC day (sum, count, rows, maximum).
-That rollup is computed with map-side partial aggregation, so a station that
-holds a large share of all readings costs no more than any other, and all
-later joins and groupings work on station-days rather than readings.
+Every report starts from the observed series of one quantity.  Means,
+maxima and counts group the readings straight to the report's grain
+(``observed_totals``); day counts go through one row per station and UTC day
+(``daily_rollup``: sum, count, rows, maximum).  Both use map-side partial
+aggregation, so a station that holds a large share of all readings costs no
+more than any other, and joins to stations happen on reduced rows.  Given a
+shared station-day rollup (``days``), every report reads that instead of
+the readings.
 """
 
 from __future__ import annotations
