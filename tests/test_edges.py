@@ -264,3 +264,11 @@ def test_forecast_model_on_too_little_history_gives_no_scores(spark):
     dim = stations(spark, [(1, "st.a", "A", "R", 100)])
     fact = facts(spark, [(1, "2024-01-01 10:00", 5), (1, "2024-01-01 11:00", 6)])
     assert hydrology.level_forecast_model(fact, dim).count() == 0
+
+
+def test_find_stations_with_no_match_is_empty(spark):
+    cat = spark.createDataFrame([("a.maas", "A", "WATHTE", "1", "2025-01-01 00:00:00")],
+                                "CODE string, NAAM string, GROOTHEIDCODE string, WAARDE_LAATSTE_METING string, "
+                                "TIJDSTIP_LAATSTE_METING string")
+    found = catalogue.find_stations(cat, catalogue.terms_frame(spark, ["nergens"]))
+    assert found.count() == 0 and "rank" in found.columns
