@@ -339,3 +339,13 @@ def test_stream_restarted_after_a_stop_neither_loses_nor_repeats(spark, sf001, s
     cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm", "ingest_file", "ingest_line"]
     assert 0 < partial <= streamed.count()
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.inserted_rows.select(*cols).collect())
+
+
+def test_first_row_wins_whatever_the_partitioning(spark, sf001, scratch):
+    raw, dim = read_table(spark, sf001, "readings_raw"), read_table(spark, sf001, "dim_station")
+    cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm", "status", "ingest_file", "ingest_line"]
+    base = load_readings(spark, raw, dim, os.path.join(scratch, "a"), os.path.join(scratch, "wa"))
+    shuffled = load_readings(spark, raw.repartition(11, "value_cm").sortWithinPartitions(F.rand(5)), dim,
+                             os.path.join(scratch, "b"), os.path.join(scratch, "wb"))
+    assert sorted(base.inserted_rows.select(*cols).collect()) == sorted(shuffled.inserted_rows.select(*cols).collect())
+    assert (base.inserted, base.duplicate, base.rejected) == (shuffled.inserted, shuffled.duplicate, shuffled.rejected)
