@@ -272,3 +272,14 @@ def test_find_stations_with_no_match_is_empty(spark):
                                 "TIJDSTIP_LAATSTE_METING string")
     found = catalogue.find_stations(cat, catalogue.terms_frame(spark, ["nergens"]))
     assert found.count() == 0 and "rank" in found.columns
+
+
+def test_loaded_key_blocks_insert_whatever_its_stored_year(spark):
+    dim = stations(spark, [(1, "st.a", "A", "R", 100)])
+    raw = raw_rows(spark, [("st.a", "2024-01-01T00:00:00Z", "10", "WATHTE", "meting", "NAP", "00", None, "f", 1),
+                           ("st.a", "2024-01-01T00:10:00Z", "11", "WATHTE", "meting", "NAP", "00", None, "f", 2)])
+    loaded = facts(spark, [(1, "2024-01-01 00:00", 9)]).withColumn("year", F.lit(1999))
+    classified = warehouse.classify_raw(raw, dim)
+    keys = warehouse.loaded_keys_in_reach(loaded, classified)
+    new = warehouse.stage_new_facts(classified, keys).collect()
+    assert [r.value_cm for r in new] == [Decimal("11.000000")]
