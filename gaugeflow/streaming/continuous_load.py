@@ -46,15 +46,16 @@ def load_batch(batch: DataFrame, batch_id: int, dim_station: DataFrame, target:
     key = list(wh.FACT_KEY)
     classified = wh.classify_raw(batch, dim_station).persist(StorageLevel.MEMORY_AND_DISK)
     firsts = wh.first_loadable(classified)
+    reach = wh.batch_reach(classified)
     if loaded is not None:
-        firsts = firsts.join(wh.loaded_keys_in_reach(loaded.select(*key), classified), key, "left_anti")
+        firsts = firsts.join(loaded.select(*key).where(reach), key, "left_anti")
     current = read_if_present(spark, target)
     staged_new = os.path.join(work, "staged", f"batch={batch_id}")
     staged_fix = os.path.join(work, "corrections", f"batch={batch_id}")
     if current is None:
         new, fixes = firsts, None
     else:
-        seen = wh.loaded_keys_in_reach(current, classified).select(
+        seen = current.where(reach).select(
             *key, F.col("ingest_file").alias("seen_file"), F.col("ingest_line").alias("seen_line"))
         matched = firsts.join(seen, key, "left").persist(StorageLevel.MEMORY_AND_DISK)
         new = matched.where(F.col("seen_file").isNull()).drop("seen_file", "seen_line")
