@@ -110,28 +110,38 @@ def catalogue_counts(catalogue: DataFrame, quantities: tuple[str, ...] = ("WATHT
     return counts.select(F.inline(pairs))
 
 
-def late_arrivals(conformed: DataFrame) -> DataFrame:
-    """Raw readings that landed after a reading of a later time in the same series, per station.
+SERIES = ["station_code", "grootheid", "proces_type", "hoedanigheid"]
+
+
+def late_readings(conformed: DataFrame) -> DataFrame:
+    """Conformed rows with a readable time, marked ``late`` with the latest time landed before them.
 
     A series is station code, quantity, kind and datum.  Files land whole, in
     ingest order (run folder, then file name), so a reading is late when a
     file that landed before its own already held a later reading of the
-    series.  The running maximum over files is taken on a per-file summary,
-    so no task ever orders the readings of a whole series.  Output per
-    station: rows with a readable time, late rows, their share and the
-    largest lateness in minutes.
+    series; ``seen_max`` is that latest earlier time and ``late_minutes`` how
+    far behind it the reading is.  The running maximum over files is taken
+    on a per-file summary, so no task ever orders the readings of a series.
     """
-    series = ["station_code", "grootheid", "proces_type", "hoedanigheid"]
     rows = conformed.where(F.col("measured_at").isNotNull())
-    file_max = rows.groupBy(*series, "source_file").agg(F.max("measured_at").alias("file_max"))
-    before = Window.partitionBy(*series).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    landed = file_max.select(*series, "source_file", F.max("file_max").over(before).alias("seen_max"))
-    marked = (rows.join(landed, [*series, "source_file"])
-                  .withColumn("late", F.coalesce(F.col("measured_at") < F.col("seen_max"), F.lit(False))))
-    lag_minutes = (F.unix_timestamp("seen_max") - F.unix_timestamp("measured_at")) / 60
-    return (marked.groupBy("station_code")
-                  .agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_if("late").alias("late_rows"),
-                       F.max(F.when(F.col("late"), lag_minutes)).cast("bigint").alias("max_late_minutes"))
-                  .withColumn("late_share", F.col("late_rows") / F.col("rows"))
-                  .select("station_code", "rows", "late_rows", "late_share", "max_late_minutes"))
+    file_max = rows.groupBy(*SERIES, "source_file").agg(F.max("measured_at").alias("file_max"))
+    before = Window.partitionBy(*SERIES).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    landed = file_max.select(*SERIES, "source_file", F.max("file_max").over(before).alias("seen_max"))
+    late = F.coalesce(F.col("measured_at") < F.col("seen_max"), F.lit(False))
+    minutes = (F.unix_timestamp("seen_max") - F.unix_timestamp("measured_at")) / 60
+    return (rows.join(landed, [*SERIES, "source_file"])
+                .withColumn("late", late)
+                .withColumn("late_minutes", F.when(late, minutes).cast("bigint")))
+
+
+def late_arrivals(conformed: DataFrame) -> DataFrame:
+    """Per station: rows with a readable time, late rows, their share and the largest lateness in minutes.
+
+    See ``late_readings`` for when a reading is late.
+    """
+    return (late_readings(conformed).groupBy("station_code")
+                                    .agg(F.count(F.lit(1)).alias("rows"),
+                                         F.count_if("late").alias("late_rows"),
+                                         F.max("late_minutes").alias("max_late_minutes"))
+                                    .withColumn("late_share", F.col("late_rows") / F.col("rows"))
+                                    .select("station_code", "rows", "late_rows", "late_share", "max_late_minutes"))

@@ -283,3 +283,22 @@ def test_loaded_key_blocks_insert_whatever_its_stored_year(spark):
     keys = warehouse.loaded_keys_in_reach(loaded, classified)
     new = warehouse.stage_new_facts(classified, keys).collect()
     assert [r.value_cm for r in new] == [Decimal("11.000000")]
+
+
+def test_late_readings_are_judged_between_files(spark):
+    raw = raw_rows(spark, [
+        ("st.a", "2024-01-01T02:00:00Z", "1", "WATHTE", "meting", "NAP", "00", None, "run0/a.csv", 1),
+        ("st.a", "2024-01-01T00:00:00Z", "1", "WATHTE", "meting", "NAP", "00", None, "run0/a.csv", 2),
+        ("st.a", "2024-01-01T01:00:00Z", "1", "WATHTE", "meting", "NAP", "00", None, "run1/a.csv", 1),
+        ("st.a", "2024-01-01T03:00:00Z", "1", "WATHTE", "meting", "NAP", "00", None, "run1/a.csv", 2),
+        ("st.a", "2024-01-01T00:30:00Z", "1", "WATHTE", "verwachting", "NAP", "00", None, "run1/a.csv", 3),
+    ])
+    from gaugeflow.operators.conform import conform_readings
+
+    late = {(r.source_file, r.line_no): (r.late, r.late_minutes)
+            for r in quality.late_readings(conform_readings(raw)).collect()}
+    assert late == {("run0/a.csv", 1): (False, None), ("run0/a.csv", 2): (False, None),
+                    ("run1/a.csv", 1): (True, 60), ("run1/a.csv", 2): (False, None),
+                    ("run1/a.csv", 3): (False, None)}
+    summary = quality.late_arrivals(conform_readings(raw)).first()
+    assert (summary.rows, summary.late_rows, summary.max_late_minutes) == (5, 1, 60)
