@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +20,20 @@ def not_blank(col):
 
 
 def with_list_order(df: DataFrame, name: str = "list_pos") -> DataFrame:
-    """Number rows in file order; taken directly on the scan so the ids follow the file."""
-    return df.withColumn(name, F.monotonically_increasing_id())
+    """Add ``name``: a position that orders rows as they appear in their files.
+
+    Taken directly on the scan: file path, then the split's start, then the
+    row id, which counts up within a split.  (Row ids alone would follow
+    Spark's packing of files, not their order.)  A table that is not a file
+    scan is ordered by row id.
+    """
+    seq = F.monotonically_increasing_id()
+    try:
+        return df.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+                                            seq.alias("seq")))
+    except AnalysisException:
+        return df.withColumn(name, F.struct(F.lit("").alias("file_path"), F.lit(0).cast("long").alias(
+            "file_block_start"), seq.alias("seq")))
 
 
 def listed_stations(station_list: DataFrame) -> DataFrame:

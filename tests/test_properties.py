@@ -349,3 +349,16 @@ def test_first_row_wins_whatever_the_partitioning(spark, sf001, scratch):
                              os.path.join(scratch, "b"), os.path.join(scratch, "wb"))
     assert sorted(base.inserted_rows.select(*cols).collect()) == sorted(shuffled.inserted_rows.select(*cols).collect())
     assert (base.inserted, base.duplicate, base.rejected) == (shuffled.inserted, shuffled.duplicate, shuffled.rejected)
+
+
+def test_first_list_entry_follows_file_order_across_files(spark, scratch):
+    folder = os.path.join(scratch, "station_list")
+    schema = "code string, name string, river string, region string, notes string"
+    spark.createDataFrame([("st.x", "First", "R", None, None)], schema).coalesce(1).write.parquet(
+        os.path.join(folder, "a"))
+    bigger = [("st.x", "Second", "R", None, None)] + [(f"st.{i}", f"N{i}", "R", None, "x" * 200)
+                                                     for i in range(3000)]
+    spark.createDataFrame(bigger, schema).coalesce(1).write.parquet(os.path.join(folder, "b"))
+    listed = spark.read.option("recursiveFileLookup", "true").parquet(folder)
+    first = {r.code: r.name for r in quality.listed_stations(listed).collect()}
+    assert first["st.x"] == "First"
