@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import bounded_broadcast
 from gaugeflow.operators.ranking import rank_within
 
 #: Years whose last reading marks a catalogue entry as recent.
@@ -35,7 +34,7 @@ def _matches(catalogue: DataFrame, terms: DataFrame) -> DataFrame:
     hay_name = F.coalesce(F.lower(F.col("NAAM")), F.lit(""))
     hay_code = F.coalesce(F.lower(F.col("CODE")), F.lit(""))
     cond = hay_name.contains(F.col("needle")) | hay_code.contains(F.col("needle"))
-    return catalogue.join(bounded_broadcast(terms), cond, "inner")
+    return catalogue.join(terms, cond, "inner")
 
 
 def search_catalogue(catalogue: DataFrame, terms: DataFrame) -> DataFrame:

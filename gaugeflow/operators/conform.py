@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import SENTINEL_LIMIT, quality_code, reading_value
 from gaugeflow.functions.times import date_key, parse_instant
-from gaugeflow.operators.partitioning import spread
 
 #: Datums kept by default: Dutch NAP for levels, NVT (none) for discharge.
 ACCEPTED_DATUMS = ("NAP", "NVT")
@@ -37,18 +36,18 @@ def filter_datum(raw: DataFrame, accepted: tuple[str, ...] = ACCEPTED_DATUMS) ->
 
 def normalize_time(raw: DataFrame) -> DataFrame:
     """Adds ``measured_at`` (UTC instant, NULL when unreadable) and ``date_id`` (UTC YYYYMMDD)."""
-    timed = spread(raw, INGEST_ORDER).withColumn("measured_at", parse_instant(F.col("timestamp")))
+    timed = raw.withColumn("measured_at", parse_instant(F.col("timestamp")))
     return timed.withColumn("date_id", date_key(F.col("measured_at")))
 
 
 def null_sentinels(raw: DataFrame, limit: float = SENTINEL_LIMIT) -> DataFrame:
     """Adds ``value``: the reading as a decimal, NULL for missing, NaN and sentinel values."""
-    return spread(raw, INGEST_ORDER).withColumn("value", reading_value(F.col("value_cm"), limit))
+    return raw.withColumn("value", reading_value(F.col("value_cm"), limit))
 
 
 def conform_readings(raw: DataFrame, limit: float = SENTINEL_LIMIT) -> DataFrame:
     """Project raw text rows to typed fact columns, keeping the ingest order columns."""
-    timed = spread(raw, INGEST_ORDER).withColumn("measured_at", parse_instant(F.col("timestamp")))
+    timed = raw.withColumn("measured_at", parse_instant(F.col("timestamp")))
     return timed.select(
         "source_file", "line_no", "station_code", "measured_at",
         date_key(F.col("measured_at")).alias("date_id"),
@@ -67,10 +66,8 @@ def in_calendar(date_id, start: str = CALENDAR_START, end: str = CALENDAR_END):
 
 def resolve_station_keys(raw: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Per distinct raw station code: the station id with exactly that code (or NULL) and its row count."""
-    from gaugeflow.operators.joins import bounded_broadcast
-
     counts = raw.groupBy("station_code").agg(F.count(F.lit(1)).alias("raw_rows"))
-    dim = bounded_broadcast(dim_station.select(F.col("code").alias("station_code"), "station_id"))
+    dim = dim_station.select(F.col("code").alias("station_code"), "station_id")
     return counts.join(dim, "station_code", "left").select("station_code", "station_id", "raw_rows")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import calendar_season, date_key, iso_weekday
-from gaugeflow.operators.joins import bounded_broadcast
 from gaugeflow.operators.quality import not_blank, with_list_order
 
 LIMIT_COLUMNS = ("verlaagd", "normaal_min", "normaal_max", "licht_verhoogd", "verhoogd", "hoogwater",
@@ -84,7 +83,7 @@ def apply_thresholds(dim_station: DataFrame, limits: DataFrame) -> DataFrame:
     dim_station = with_columns_if_absent(dim_station, {c: "decimal(8,1)" for c in LIMIT_COLUMNS})
     update = limits.select(F.col("code"), F.lit(True).alias("matched"),
                            *[F.col(c).alias(f"new_{c}") for c in LIMIT_COLUMNS])
-    joined = dim_station.join(bounded_broadcast(update), "code", "left")
+    joined = dim_station.join(update, "code", "left")
     replaced = [F.when(F.col("matched"), F.col(f"new_{c}")).otherwise(F.col(c)).cast("decimal(8,1)").alias(c)
                 for c in LIMIT_COLUMNS]
     others = [c for c in dim_station.columns if c not in LIMIT_COLUMNS]
@@ -99,7 +98,7 @@ def threshold_codes_without_station(dim_station: DataFrame, limits: DataFrame) -
 def extract_coordinates(locations: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Per station code, lat and lon of the last catalogue entry (largest ``pos``) having both."""
     complete = locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    ours = complete.join(bounded_broadcast(dim_station.select("code")), "code", "left_semi")
+    ours = complete.join(dim_station.select("code"), "code", "left_semi")
     return (ours.groupBy("code")
                 .agg(F.max_by(F.struct("lat", "lon"), "pos").alias("c"))
                 .select("code", F.col("c.lat").cast("double").alias("lat"), F.col("c.lon").cast("double").alias("lon")))

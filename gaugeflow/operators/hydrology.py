@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import bounded_broadcast
 from gaugeflow.operators.reports import LEVEL, select_series
 
 #: Largest travel time considered between neighbouring gauges, in hours.
@@ -37,7 +36,7 @@ def neighbour_pairs(hourly: DataFrame, dim_station: DataFrame) -> DataFrame:
     pair per gauge instead of all pairs on a river.
     """
     means = hourly.groupBy("station_id").agg(F.avg("level").alias("mean_level"))
-    stations = means.join(bounded_broadcast(dim_station.select("station_id", "code", "river")), "station_id")
+    stations = means.join(dim_station.select("station_id", "code", "river"), "station_id")
     order = Window.partitionBy("river").orderBy(F.col("mean_level").desc(), F.col("code"))
     ranked = stations.withColumn("pos", F.row_number().over(order))
     up = ranked.select("river", F.col("pos"), F.col("station_id").alias("up_id"), F.col("code").alias("upstream_code"))
@@ -77,6 +76,8 @@ def _best_lag(max_lag: int, min_overlap: int):
             r = float(np.corrcoef(x, y)[0, 1])
             if best[0] is None or r > best[1]:
                 best = (lag, r, n)
+        if best[0] is not None and abs(best[0]) == max_lag:  # the true one may lie beyond
+            best = (None, np.nan, best[2])
         return pd.DataFrame([{
             "river": first["river"], "upstream_code": first["upstream_code"],
             "downstream_code": first["downstream_code"], "lag_hours": best[0],
@@ -91,6 +92,7 @@ def upstream_lag(fact: DataFrame, dim_station: DataFrame, max_lag: int = MAX_LAG
     For each upstream/downstream pair, hour-to-hour level rises of the two
     gauges are correlated at every shift from ``-max_lag`` to ``max_lag``
     hours; the best shift is the travel time (positive: downstream follows).
+    A best shift at either end gives NULL, as the true one may lie beyond.
     Hourly series are assembled per pair by Spark and each pair's shifts are
     scored in one pandas task, bounded by the hours of the period.  The
     hourly table is checkpointed, since ordering, pairing and scoring all
@@ -143,7 +145,7 @@ def level_forecast_model(fact: DataFrame, dim_station: DataFrame, horizon_hours:
         return fact.sparkSession.createDataFrame([], FORECAST_SCORE_SCHEMA)
     names = [c for c in features.columns if c.startswith("change_")]
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(features)
-    train = assembled.where(F.col("hour") < cutoff)
+    train = assembled.where(F.col("hour") + horizon_hours < cutoff)  # whose labels lie before the test hours too
     test = assembled.where(F.col("hour") >= cutoff)
     if train.isEmpty():
         return fact.sparkSession.createDataFrame([], FORECAST_SCORE_SCHEMA)
@@ -154,7 +156,7 @@ def level_forecast_model(fact: DataFrame, dim_station: DataFrame, horizon_hours:
         F.sqrt(F.avg(F.col("err") ** 2)).alias("rmse_cm"),
         F.avg(F.abs("err")).alias("mae_cm"),
         F.sqrt(F.avg(F.col("label") ** 2)).alias("persistence_rmse_cm"))
-    return (per_station.join(bounded_broadcast(dim_station.select("station_id", "code")), "station_id")
+    return (per_station.join(dim_station.select("station_id", "code"), "station_id")
                        .select("code", F.lit(horizon_hours).alias("horizon_hours"), "test_rows", "rmse_cm", "mae_cm",
                                "persistence_rmse_cm",
                                (1 - F.try_divide(F.col("rmse_cm"), F.col("persistence_rmse_cm"))).alias("skill")))

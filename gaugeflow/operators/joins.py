@@ -1,31 +1,12 @@
-"""Joins to small tables, broadcast only behind a size check."""
+"""Joins to dimensions; Spark broadcasts those whose measured size allows it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-#: Largest dimension (rows) shipped to every executor; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap; a larger
-    table falls back to a shuffled join that adaptive execution can still
-    turn into a broadcast once it sees the real sizes.  Use it for stored
-    small tables (dimensions, parameters); a small table derived from the
-    facts is joined plainly, since counting it would recompute it, and
-    adaptive execution broadcasts it from its measured shuffle size.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def with_station(fact: DataFrame, dim_station: DataFrame,
                  columns: tuple[str, ...] = ("code", "name", "river", "region")) -> DataFrame:
     """Inner-join rows to the station dimension on ``station_id``, adding ``columns``."""
     dim = dim_station.select("station_id", *columns)
-    return fact.join(bounded_broadcast(dim), "station_id", "inner")
+    return fact.join(dim, "station_id", "inner")

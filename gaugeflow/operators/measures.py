@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import calendar_season, flood_season_year, iso_week, iso_week_year, iso_weekday
-from gaugeflow.operators.joins import bounded_broadcast
 from gaugeflow.operators.reports import (
     LEVEL,
     daily_rollup,
@@ -56,7 +55,7 @@ def _group_columns(by: Sequence[str]) -> list[Column]:
 def _observed_days(fact: DataFrame, dim_station: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
     days = daily_rollup(select_series(fact, LEVEL))
     wanted = sorted({c for c in by if c in STATION_ATTRIBUTES} | set(extra))
-    return days.join(bounded_broadcast(dim_station.select("station_id", *wanted)), "station_id")
+    return days.join(dim_station.select("station_id", *wanted), "station_id")
 
 
 def _mean(total: str = "sum_value", count: str = "readings") -> Column:
@@ -66,7 +65,7 @@ def _mean(total: str = "sum_value", count: str = "readings") -> Column:
 def grouped_levels(fact: DataFrame, dim_station: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows, readings, total and peak of observed levels per combination of ``by`` (one shuffle)."""
     wanted = sorted({c for c in by if c in STATION_ATTRIBUTES})
-    stations = bounded_broadcast(dim_station.select("station_id", *wanted))
+    stations = dim_station.select("station_id", *wanted)
     return observed_totals(fact, LEVEL, _group_columns(by), stations=stations)
 
 
@@ -94,7 +93,7 @@ def days_at_alarm(fact: DataFrame, dim_station: DataFrame, alarms: DataFrame, le
     never reached.
     """
     days = _observed_days(fact, dim_station, by, "code")
-    levels = bounded_broadcast(alarms.select("code", F.col(level).alias("alarm_level")))
+    levels = alarms.select("code", F.col(level).alias("alarm_level"))
     joined = days.join(levels, "code", "left")
     reached = F.when(F.col("max_value") >= F.col("alarm_level"), F.col("day"))
     return (joined.groupBy(*_group_columns(by))
@@ -125,7 +124,7 @@ def yoy_level_delta(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
 
 def weekly_seasonality(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Mean observed level per station, ISO week-based year and ISO week."""
-    stations = bounded_broadcast(dim_station.select("station_id", "code"))
+    stations = dim_station.select("station_id", "code")
     keys = [F.col("code"), iso_week_year(F.col("day")).alias("week_year"), iso_week(F.col("day")).alias("week")]
     totals = observed_totals(fact, LEVEL, keys, stations=stations)
     return totals.select("code", "week_year", "week",
@@ -162,7 +161,7 @@ def breach_rate(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_ver
     the UTC date, all years together).
     """
     observed = select_series(fact, LEVEL).select("station_id", "measured_at", "value_cm")
-    stations = bounded_broadcast(dim_station.where(F.col(limit).isNotNull()).select("station_id", "code", limit))
+    stations = dim_station.where(F.col(limit).isNotNull()).select("station_id", "code", limit)
     joined = observed.join(stations, "station_id")
     day = F.to_date("measured_at")
     key = F.year(day) if period == "year" else calendar_season(F.month(day))
@@ -209,14 +208,14 @@ def level_quantiles_approx(fact: DataFrame, dim_station: DataFrame, accuracy: in
     q = F.percentile_approx(F.col("value_cm").cast("double"), [0.5, 0.95], accuracy)
     sketched = (observed.groupBy("station_id", F.year(F.to_date("measured_at")).alias("year"))
                         .agg(q.alias("q")))
-    return (sketched.join(bounded_broadcast(dim_station.select("station_id", "code")), "station_id")
+    return (sketched.join(dim_station.select("station_id", "code"), "station_id")
                     .select("code", "year", F.col("q")[0].alias("p50_cm"), F.col("q")[1].alias("p95_cm")))
 
 
 def distinct_days_approx(fact: DataFrame, dim_station: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate count of distinct station-days with observed levels, per river (HyperLogLog++)."""
     observed = select_series(fact, LEVEL).select("station_id", "measured_at")
-    joined = observed.join(bounded_broadcast(dim_station.select("station_id", "river")), "station_id")
+    joined = observed.join(dim_station.select("station_id", "river"), "station_id")
     station_day = F.col("station_id") * 100000000 + F.year(F.to_date("measured_at")) * 10000 \
         + F.month(F.to_date("measured_at")) * 100 + F.dayofmonth(F.to_date("measured_at"))
     return joined.groupBy("river").agg(F.approx_count_distinct(station_day, rsd).alias("station_days"))

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import bounded_broadcast
-
 #: Bits of ``monotonically_increasing_id`` that hold the row index inside a partition.
 _INDEX_BITS = 33
 
@@ -30,9 +28,9 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str
     sorted_rows = sorted_rows.checkpoint(eager=True)
     sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    placed = (sorted_rows.join(bounded_broadcast(offsets), "_pid")
+    placed = (sorted_rows.join(offsets, "_pid")
                          .withColumn("_pos", F.col("_off") + F.col("_idx")))
     starts = placed.groupBy(*group).agg(F.min("_pos").alias("_start"))
-    return (placed.join(bounded_broadcast(starts), group, "left")
+    return (placed.join(starts, group, "left")
                   .withColumn(name, (F.col("_pos") - F.col("_start") + 1).cast("int"))
                   .drop("_pid", "_idx", "_off", "_pos", "_start"))

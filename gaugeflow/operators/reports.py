@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import mean_half_up, round_half_up
 from gaugeflow.functions.times import utc_date
-from gaugeflow.operators.joins import bounded_broadcast
-
 LEVEL = "WATHTE"
 DISCHARGE = "Q"
 OBSERVED = "meting"
@@ -60,7 +58,7 @@ def station_day_rollup(fact: DataFrame) -> DataFrame:
 
 
 def _station_columns(dim_station: DataFrame, *extra: str) -> DataFrame:
-    return bounded_broadcast(dim_station.select("station_id", "code", "name", "river", *extra))
+    return dim_station.select("station_id", "code", "name", "river", *extra)
 
 
 def observed_days(fact: DataFrame | None, quantity: str, days: DataFrame | None = None) -> DataFrame:
@@ -143,7 +141,7 @@ def network_summary(fact: DataFrame | None, dim_station: DataFrame, days: DataFr
     stations, not readings.
     """
     per_station = observed_totals(fact, LEVEL, [F.col("station_id")], days)
-    joined = per_station.join(bounded_broadcast(dim_station.select("station_id", "river")), "station_id")
+    joined = per_station.join(dim_station.select("station_id", "river"), "station_id")
     return joined.agg(
         F.count_distinct("station_id").alias("total_stations"),
         F.count_distinct("river").alias("total_rivers"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import calendar_season
-from gaugeflow.operators.joins import bounded_broadcast
 from gaugeflow.operators.reports import DISCHARGE, FORECAST, LEVEL, OBSERVED, daily_rollup, select_series
 
 STEP_MINUTES = 10
@@ -84,7 +83,7 @@ def forecast_error(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
                              calendar_season(F.month(F.to_date("measured_at"))).alias("season"))
                     .agg(F.count(F.lit(1)).alias("pairs"), F.avg("error").alias("mean_error"),
                          F.avg(F.abs("error")).alias("mean_abs_error")))
-    return (grouped.join(bounded_broadcast(dim_station.select("station_id", "code")), "station_id")
+    return (grouped.join(dim_station.select("station_id", "code"), "station_id")
                    .select("code", "grootheid", "hour", "season", "pairs", "mean_error", "mean_abs_error"))
 
 

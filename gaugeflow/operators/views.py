@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import bounded_broadcast
-
 #: Size limits of the bundle, in kilobytes: per list and for the whole document.
 LIST_LIMIT_KB = 80
 BUNDLE_LIMIT_KB = 100
@@ -20,12 +18,18 @@ BUNDLE_LIMIT_KB = 100
 SORTABLE = ("name", "river", "avg_cm", "max_cm", "threshold_cm")
 
 
-def slice_rows(rows: DataFrame, river: str | None = None, station: str | None = None) -> DataFrame:
-    """Rows of the chosen river and station name; a station not on that river is ignored."""
+def slice_rows(rows: DataFrame, river: str | None = None, station: str | None = None,
+               offered: DataFrame | None = None) -> DataFrame:
+    """Rows of the chosen river and station name; a station not on that river is ignored.
+
+    ``offered`` (default: ``rows``) holds the name and river of the stations to choose from.  One that is
+    offered but has no rows in this report gives none, not those of other stations.
+    """
     kept = rows if river is None else rows.where(F.col("river") == river)
     if station is None:
         return kept
-    has_station = kept.where(F.col("name") == station).limit(1).count() > 0
+    choice = kept if offered is None else offered if river is None else offered.where(F.col("river") == river)
+    has_station = not choice.where(F.col("name") == station).isEmpty()
     return kept.where(F.col("name") == station) if has_station else kept
 
 
@@ -89,15 +93,23 @@ def level_grid(monthly: DataFrame, river: str | None = None, station: str | None
     return grid(sliced, sliced, sliced, "month", "avg_cm")
 
 
-def discharge_grid(monthly: DataFrame, river: str | None = None, station: str | None = None) -> DataFrame:
-    """Station by month mean discharge of a slice; months from all rows, gaps NULL."""
-    sliced = slice_rows(monthly, river, station)
+def discharge_grid(monthly: DataFrame, river: str | None = None, station: str | None = None,
+                   levels: DataFrame | None = None) -> DataFrame:
+    """Station by month mean discharge of a slice; months from all rows, gaps NULL.
+
+    The stations to choose from are those with level rows in ``levels``.
+    """
+    sliced = slice_rows(monthly, river, station, levels)
     return grid(sliced, monthly, sliced, "month", "avg_m3s")
 
 
-def threshold_grid(days: DataFrame, river: str | None = None, station: str | None = None) -> DataFrame:
-    """Station by year days above the limit of a slice; both axes from the sliced rows, gaps 0."""
-    sliced = slice_rows(days, river, station)
+def threshold_grid(days: DataFrame, river: str | None = None, station: str | None = None,
+                   levels: DataFrame | None = None) -> DataFrame:
+    """Station by year days above the limit of a slice; both axes from the sliced rows, gaps 0.
+
+    The stations to choose from are those with level rows in ``levels``.
+    """
+    sliced = slice_rows(days, river, station, levels)
     return grid(sliced, sliced, sliced, "year", "days_above", F.lit(0).cast("bigint"))
 
 
@@ -160,7 +172,7 @@ def daily_levels(fact: DataFrame, dim_station: DataFrame, limit: str = "licht_ve
     from gaugeflow.operators.reports import LEVEL, observed_days
 
     days = observed_days(fact, LEVEL)
-    stations = bounded_broadcast(dim_station.select("station_id", "code", F.col(limit).alias("limit_cm")))
+    stations = dim_station.select("station_id", "code", F.col(limit).alias("limit_cm"))
     return days.join(stations, "station_id").select(
         "code", "day", F.try_divide(F.col("sum_value").cast("double"), F.col("readings")).alias("avg_cm"),
         F.col("max_value").alias("max_cm"), "limit_cm",
@@ -181,7 +193,7 @@ def station_freshness(fact: DataFrame, dim_station: DataFrame, stale_hours: floa
               .agg(F.max("measured_at").alias("last_measured_at"),
                    F.max_by("value_cm", "measured_at").alias("last_value_cm"),
                    F.count(F.lit(1)).alias("rows")))
-    stations = latest.join(bounded_broadcast(dim_station.select("station_id", "code", "name", "river")), "station_id")
+    stations = latest.join(dim_station.select("station_id", "code", "name", "river"), "station_id")
     newest = stations.agg(F.max("last_measured_at")).first()[0]
     behind = (F.lit(newest).cast("timestamp").cast("long") - F.col("last_measured_at").cast("long")) / 3600.0
     return stations.select("code", "name", "river", "last_measured_at", "last_value_cm", "rows",

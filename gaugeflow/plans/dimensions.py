@@ -40,8 +40,11 @@ def build_calendar(spark: SparkSession, fact: DataFrame, start: str = "2023-01-0
     path = os.path.join(folder, "dim_date")
     calendar.write.mode("overwrite").parquet(path)
     calendar = spark.read.parquet(path)
-    check = calendar.agg(F.count(F.lit(1)).alias("actual")).select(
-        "actual", expected_days.alias("expected"), (F.col("actual") >= expected_days).alias("complete"))
+    first, last = (F.date_format(F.lit(day).cast("date"), "yyyyMMdd").cast("int") for day in (start, end))
+    check = calendar.where(F.col("date_id").between(first, last)).agg(
+        F.count(F.lit(1)).alias("actual"), F.count_distinct("date_id").alias("days")).select(
+        "actual", expected_days.alias("expected"),
+        ((F.col("actual") == expected_days) & (F.col("days") == expected_days)).alias("complete"))
     outside = (fact.select("date_id").join(F.broadcast(calendar.select("date_id")), "date_id", "left_anti")
                    .agg(F.count(F.lit(1)).alias("fact_rows_outside_calendar")))
     reports = _publish(spark, "calendar_checks", {"row_check": check, "facts_outside": outside})

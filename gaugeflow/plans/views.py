@@ -44,12 +44,14 @@ def level_grid(spark: SparkSession, base: str, river: str | None = None, station
 
 def discharge_grid(spark: SparkSession, base: str, river: str | None = None, station: str | None = None) -> DataFrame:
     """Station by month grid of mean discharge."""
-    return views.discharge_grid(rep.monthly_discharge(*_facts(spark, base)).checkpoint(), river, station)
+    facts = _facts(spark, base)
+    return views.discharge_grid(rep.monthly_discharge(*facts).checkpoint(), river, station, rep.monthly_levels(*facts))
 
 
 def threshold_grid(spark: SparkSession, base: str, river: str | None = None, station: str | None = None) -> DataFrame:
     """Station by year grid of days above the limit."""
-    return views.threshold_grid(rep.threshold_days(*_facts(spark, base)).checkpoint(), river, station)
+    facts = _facts(spark, base)
+    return views.threshold_grid(rep.threshold_days(*facts).checkpoint(), river, station, rep.monthly_levels(*facts))
 
 
 def report_lists(spark: SparkSession, fact: DataFrame, dim_station: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -62,7 +64,7 @@ def report_lists(spark: SparkSession, fact: DataFrame, dim_station: DataFrame, f
     rolled = rep.daily_rollup(observed, keys=("station_id", "grootheid"))
     path = os.path.join(folder, "observed_station_days")
     rolled.write.mode("overwrite").partitionBy("grootheid").parquet(path)
-    days = spark.read.parquet(path)
+    days = spark.read.schema(rolled.schema).parquet(path)
     levels = days.where(F.col("grootheid") == rep.LEVEL).drop("grootheid")
     discharge = days.where(F.col("grootheid") == rep.DISCHARGE).drop("grootheid")
     return {
@@ -114,10 +116,9 @@ def expected_readings(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     periods = quality.expected_readings(spark)
     fact = read_table(spark, base, "fact_readings")
-    observed = fact.where(F.col("proces_type") == "meting").select(F.to_date("measured_at").alias("day"))
-    per_period = (observed.join(F.broadcast(periods),
-                                F.col("day").between(F.col("start_date"), F.col("end_date")))
-                          .groupBy("start_date", "end_date").agg(F.count(F.lit(1)).alias("loaded_meting")))
+    observed = fact.where(F.col("proces_type") == "meting").groupBy(F.to_date("measured_at").alias("day")).count()
+    per_period = (observed.join(periods, F.col("day").between(F.col("start_date"), F.col("end_date")))
+                          .groupBy("start_date", "end_date").agg(F.sum("count").alias("loaded_meting")))
     side = periods.join(per_period, ["start_date", "end_date"], "left")
     side.write.mode("overwrite").parquet(os.path.join(run_folder(spark, "expected"), "expected_vs_loaded"))
     return periods

@@ -38,11 +38,9 @@ def build_session(master: str | None = "local[*]", app: str = "gaugeflow", **con
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": "8",
-        **SESSION_DEFAULTS,
-    }
+    settings = {"spark.ui.enabled": "false", **SESSION_DEFAULTS}
+    if master and master.startswith("local"):  # a cluster's own setting fits its size
+        settings["spark.sql.shuffle.partitions"] = "8"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -55,9 +53,9 @@ def build_session(master: str | None = "local[*]", app: str = "gaugeflow", **con
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting it once.
 
-    The folder named by ``spark.checkpoint.dir`` is used when the cluster
-    sets one; only when nothing is set (tests, laptops) is a local folder
-    created.  Spark adds its own subfolder when the folder is registered, so
+    The folder named by ``spark.checkpoint.dir`` is used; only a local session
+    (tests, laptops) without one gets a local folder, since the machines of a
+    cluster would not see each other's.  Spark adds its own subfolder when the folder is registered, so
     registration happens only once per session.
     """
     sc = spark.sparkContext
@@ -65,6 +63,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gaugeflow-ckpt-"))
     return sc.getCheckpointDir()
 

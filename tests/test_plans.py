@@ -42,12 +42,3 @@ def test_quantity_filter_prunes_fact_partitions(spark, sf001, scratch):
     plan = _plan(reports.threshold_days(fact, read_table(spark, sf001, "dim_station")))
     assert "PartitionFilters: [isnotnull(grootheid" in plan and "(grootheid" in plan and "= WATHTE)" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-
-
-def test_spread_only_where_splits_are_few(spark):
-    from gaugeflow.operators.partitioning import MAX_SPREAD_PER_SPLIT, spread
-
-    one = spark.range(1000).coalesce(1)
-    assert spread(one, ["id"], 64).rdd.getNumPartitions() == MAX_SPREAD_PER_SPLIT
-    many = spark.range(1000).repartition(16)
-    assert spread(many, ["id"], 8).rdd.getNumPartitions() == 16

@@ -118,7 +118,7 @@ def test_landed_csv_round_trips_in_both_layouts(spark, scratch):
     older = os.path.join(scratch, "older", "st.b_3y.csv")
     os.makedirs(os.path.dirname(older))
     with open(older, "w") as f:
-        f.write(landing.OLDER_HEADER + "\n")
+        f.write("station_code,timestamp,value_cm,proces_type,hoedanigheid,quality_code,status\n")
         f.write(",2024-01-01T00:10:00Z,7.0,meting,NAP,00,ok\n")
         f.write("st.b,2024-01-01T00:20:00Z,8.0,meting,NAP,25,ok\n")
     got = landing.read_landed_readings(spark, scratch).collect()
