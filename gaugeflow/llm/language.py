@@ -88,7 +88,7 @@ def learn_languages(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lang
     A language keeps the frequent n-grams that are not much more frequent elsewhere.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", 2_000_000)):
             grams: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
                 grams.setdefault(lang, []).append(ngrams(text))

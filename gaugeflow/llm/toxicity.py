@@ -250,8 +250,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 @F.pandas_udf(LongType())
 def least_shingle(texts: pd.Series) -> pd.Series:
     """The least checksum of three words in a row, which near copies mostly share."""
-    words = texts.str.split()
-    return words.map(lambda w: min(crc32(" ".join(w[k:k + 3]).encode()) for k in range(max(1, len(w) - 2))))
+    def least(text: str) -> int:
+        words = text.split()
+        return min(crc32(" ".join(words[k:k + 3]).encode()) for k in range(max(1, len(words) - 2)))
+
+    return texts.map(least)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
