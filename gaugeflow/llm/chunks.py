@@ -17,7 +17,7 @@ class KnownWords:
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], encode_text: Callable[[str], bytes],
-                 most: int = 400_000):
+                 most: int = 150_000):
         self.encode_words = encode_words
         self.encode_text = encode_text
         self.most = most

@@ -37,10 +37,10 @@ def bands_for(similarity: float, rows: int = ROWS, recall: float = RECALL) -> in
 
 
 class WordHashes(dict):
-    """A 64-bit hash of each word, remembered for up to a million words."""
+    """A 64-bit hash of each word, remembered for up to 200,000 words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         value = self[word] = int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
         return value

@@ -74,7 +74,7 @@ class LongestMatch:
 class WordCounts(dict):
     """Words and tokens of what stands between two spaces, remembered for up to ``most`` such strings."""
 
-    def __init__(self, tokenizer: str, most: int = 1_000_000):
+    def __init__(self, tokenizer: str, most: int = 150_000):
         super().__init__()
         model = json.loads(tokenizer)["model"]
         byte, suffix = byte_of_character(), model["end_of_word_suffix"]
