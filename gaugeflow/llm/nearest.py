@@ -18,7 +18,8 @@ from gaugeflow.llm.storage import bounded_sample, stored, table
 
 #: Vectors that the partitions are learned from, at most.
 SAMPLE = 8_192
-PART_ROWS, MOST_PARTS = 1_000, 128
+#: Each part searched adds its nearest to a query's candidates, so parts hold many times as many vectors.
+PART_ROWS, MOST_PARTS = 4_000, 128
 GRAPH_NEIGHBOURS = 20
 #: Share of a sampled vector's neighbours that the parts searched for it must hold on average.
 TARGET_RECALL = 0.95
@@ -28,8 +29,8 @@ ROW_BLOCK, QUERY_BLOCK = 8_192, 1_024
 def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` vectors with the greatest inner product with each one."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        products = vectors[start:start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        products = vectors[start:start + 256] @ vectors.T
         products[np.arange(len(products)), start + np.arange(len(products))] = -np.inf
         found.append(np.argpartition(-products, count - 1, axis=1)[:, :count])
     return np.concatenate(found)
@@ -137,7 +138,8 @@ def best_products(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.D
     return pd.concat(found)[columns]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20,
+                       part_rows: int = PART_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``count`` nearest found for each row where ``queries`` holds.
 
     ``vectors`` has a unique ``vec_id`` and an ``embedding``; all embeddings that are not null, zero or partly
@@ -146,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20) ->
     rows = stored(vectors.filter(usable("embedding")).select(
         F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), queries.alias("is_query")), "vectors")
     total = rows.count()
-    parts = max(1, min(MOST_PARTS, total // PART_ROWS))
+    parts = max(1, min(MOST_PARTS, total // part_rows))
     classifier, searched = None, 1
     if parts > 1:
         sample = np.array([row["vector"] for row in bounded_sample(rows, "vec_id", SAMPLE).select("vector").collect()], float)
