@@ -18,8 +18,9 @@ from gaugeflow.llm.storage import bounded_sample, stored, table
 
 #: Vectors that the partitions are learned from, at most.
 SAMPLE = 8_192
-#: Each part searched adds its nearest to a query's candidates, so parts hold many times as many vectors.
-PART_ROWS, MOST_PARTS = 4_000, 128
+#: Each part searched adds its nearest to a query's candidates.  Their number is the same for tables of any size,
+#: so that candidates grow with the queries alone.
+PARTS = 16
 GRAPH_NEIGHBOURS = 20
 #: Share of a sampled vector's neighbours that the parts searched for it must hold on average.
 TARGET_RECALL = 0.95
@@ -122,24 +123,23 @@ def usable(vector: str) -> Column:
 
 def best_products(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each query's ``count`` rows with the greatest inner product, ties to the smaller vec_id."""
-    columns = ["query_id", "vec_id", "score"]
     if queries.empty or rows.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
     rows = rows.sort_values("vec_id")
     ids = rows["vec_id"].to_numpy()
     products = np.stack(queries["vector"]).astype(float) @ np.stack(rows["vector"]).astype(float).T
+    products[queries["vec_id"].to_numpy()[:, None] == ids] = -np.inf
     found = []
-    for query, scores in zip(queries["vec_id"], products, strict=True):
-        scores[ids == query] = -np.inf
+    for scores in products:
         least = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
         near = np.flatnonzero((scores >= least) & (scores > -np.inf))
-        near = near[np.argsort(-scores[near], kind="stable")][:count]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": scores[near]}))
-    return pd.concat(found)[columns]
+        found.append(near[np.argsort(-scores[near], kind="stable")][:count])
+    query, near = np.repeat(np.arange(len(found)), [*map(len, found)]), np.concatenate(found)
+    return pd.DataFrame({"query_id": queries["vec_id"].to_numpy()[query], "vec_id": ids[near], "score": products[query, near]})
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20,
-                       part_rows: int = PART_ROWS) -> DataFrame:
+                       parts: int = PARTS) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``count`` nearest found for each row where ``queries`` holds.
 
     ``vectors`` has a unique ``vec_id`` and an ``embedding``; all embeddings that are not null, zero or partly
@@ -147,12 +147,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20,
     """
     rows = stored(vectors.filter(usable("embedding")).select(
         F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), queries.alias("is_query")), "vectors")
-    total = rows.count()
-    parts = max(1, min(MOST_PARTS, total // part_rows))
+    sample = bounded_sample(rows, "vec_id", SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     classifier, searched = None, 1
-    if parts > 1:
-        sample = np.array([row["vector"] for row in bounded_sample(rows, "vec_id", SAMPLE).select("vector").collect()], float)
-        classifier, searched = learn_parts(sample, parts)
+    if len(sample) > parts:
+        classifier, searched = learn_parts(sample.flatten().to_numpy().reshape(len(sample), -1).astype(float), parts)
 
     @F.pandas_udf("array<int>")
     def ranked_parts(vector: pd.Series) -> pd.Series:

@@ -139,7 +139,7 @@ def test_neighbours_are_mostly_the_nearest(spark):
     odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [1.0, None] * 8)]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = nearest_neighbours(table, F.col("vec_id") % 100 == 0, part_rows=500).toPandas()
+    found = nearest_neighbours(table, F.col("vec_id") % 100 == 0, parts=5).toPandas()
     hits, exact = 0, vectors.astype(float)
     for query, rows in found.groupby("query_id"):
         products = exact @ exact[query]
