@@ -43,6 +43,39 @@ def test_flatten_defaults_datums_and_positions(spark):
     assert errors == {2: "response is not JSON", 3: "ReadTimeout"}
 
 
+def test_repeated_keys_are_read_and_http_errors_reported(spark):
+    text = body(series([reading("2024-05-01T10:00:00Z", 1.0)]))
+    fetched = ts("2024-05-02 00:00")
+    df = _responses(spark, [
+        (1, "st.a", "WATHTE", "b", "e", fetched, 200, None, '{"Note": 1, "Note": 2, ' + text[1:]),
+        (2, "st.a", "WATHTE", "b", "e", fetched, 500, None, '{"Message": "made up for the test"}'),
+    ])
+    assert [(r.request_id, r.value_cm) for r in rs.flatten_responses(df).collect()] == [(1, 1.0)]
+    assert [(r.request_id, r.error) for r in rs.response_errors(df).collect()] == [(2, "HTTP status 500")]
+
+
+def test_failures_are_tried_again_and_never_hide_a_success(spark):
+    begin, end = "2024-01-01T00:00:00.000+00:00", "2024-02-01T00:00:00.000+00:00"
+    planned = spark.createDataFrame(
+        [(code, "WATHTE", 2024, "{}", ts("2024-01-01 00:00"), ts("2024-02-01 00:00")) for code in ("st.a", "st.b")],
+        "station_code string, grootheid string, year int, body string, begin_at timestamp, end_at timestamp")
+    stored = _responses(spark, [
+        (1, "st.a", "WATHTE", begin, end, ts("2024-05-01 00:00"), 200, None, '{"first": 1}'),
+        (2, "st.a", "WATHTE", begin, end, ts("2024-05-02 00:00"), 500, None, "<html>"),
+        (3, "st.b", "WATHTE", begin, end, ts("2024-05-02 00:00"), None, "ReadTimeout", None),
+    ])
+
+    def transport(text):  # made up for the test: a service that answers every call
+        return 200, '{"again": 1}', None
+
+    def bodies(transport):
+        rows = rs.fetch_responses(planned, cache=stored, transport=transport, pause_s=0.0).collect()
+        return {r.station_code: (r.source, r.body) for r in rows}
+
+    assert bodies(transport) == {"st.a": ("cache", '{"first": 1}'), "st.b": ("service", '{"again": 1}')}
+    assert bodies(None) == {"st.a": ("cache", '{"first": 1}'), "st.b": ("cache", None)}
+
+
 def test_null_in_place_of_datum_reads_as_absent(spark):
     text = body(series([reading("2024-05-01T10:00:00Z", 1.0)])).replace('{"Code": "NAP"}', "null")
     df = _responses(spark, [(1, "st.a", "WATHTE", "b", "e", ts("2024-05-02 00:00"), 200, None, text)])
