@@ -2,6 +2,8 @@
 
     python -m gaugeflow list
     python -m gaugeflow run monthly_levels --tables /data/warehouse [--out /data/out/monthly --format parquet]
+    python -m gaugeflow run warehouse_refresh --tables /data/sources --warehouse /data/warehouse
+    python -m gaugeflow load --landing /data/landing --tables /data/sources --warehouse /data/warehouse
 
 Without ``--out`` the first rows are printed.  Jobs that write tables of
 their own do so under the session's ``spark.checkpoint.dir``.
@@ -17,9 +19,11 @@ import sys
 if not __package__:
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from gaugeflow.plans import catalogue, dimensions, ingest, measures, raw, reports, views, warehouse
+from gaugeflow.plans import catalogue, dimensions, forecasts, ingest, measures, raw, refresh, reports, views, warehouse
+from gaugeflow.plans.refresh import load_landed_files, start_warehouse
+from gaugeflow.streaming import alert_changes
 
-MODULES = (reports, measures, raw, dimensions, warehouse, ingest, catalogue, views)
+MODULES = (reports, measures, raw, dimensions, warehouse, ingest, catalogue, views, forecasts, refresh, alert_changes)
 
 
 def jobs() -> dict:
@@ -44,9 +48,15 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    run.add_argument("--warehouse", help="lasting warehouse folder, for jobs that update one")
     run.add_argument("--out", help="where to write the result")
     run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; omit under spark-submit")
+    load = sub.add_parser("load", help="load a folder of landed CSV files into a lasting warehouse")
+    load.add_argument("--landing", required=True, help="folder of landed CSV files")
+    load.add_argument("--warehouse", required=True, help="folder that keeps the tables")
+    load.add_argument("--tables", required=True, help="tables that a new warehouse starts from")
+    load.add_argument("--master", default=None, help="Spark master, e.g. local[8]; omit under spark-submit")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -56,7 +66,11 @@ def main(argv: list[str] | None = None) -> int:
     from gaugeflow.session import build_session
 
     spark = build_session(args.master)
-    result = available[args.job](spark, args.tables)
+    if args.command == "load":
+        start_warehouse(spark, args.tables, args.warehouse)
+        load_landed_files(spark, args.landing, args.warehouse).show(40, truncate=False)
+        return 0
+    result = available[args.job](spark, args.tables, **({"warehouse": args.warehouse} if args.warehouse else {}))
     if args.out:
         result.write.mode("overwrite").format(args.format).option("header", True).save(args.out)
     else:

@@ -7,6 +7,7 @@ writes them, so report filters on quantity and year prune whole folders.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ TABLE_NAMES = (
     "series_catalogue",
     "locations",
     "api_responses",
+    "forecast_runs",
 )
 
+#: Folder column that tells the versions of a small table apart.
+VERSION = "table_version"
+
 
 def table_path(base: str, name: str) -> str:
     """Location of a table: ``{base}/{name}.parquet``."""
@@ -31,40 +36,43 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one warehouse table; Parquet gives column pruning and pushdown."""
-    return spark.read.parquet(table_path(base, name))
-
-
-class Warehouse:
-    """Lazy access to the tables of one warehouse folder."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
-            return read_table(self.spark, self.base, name)
-        raise AttributeError(name)
+    """Scan one warehouse table, the latest version if it has versions."""
+    table = spark.read.parquet(table_path(base, name))
+    if VERSION not in table.columns:
+        return table
+    latest = table.agg(F.max(VERSION)).first()[0]
+    return table.where(F.col(VERSION) == latest).drop(VERSION)
 
 
 def write_fact_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write fact rows partitioned by quantity and UTC year."""
-    (df.write.mode(mode)
+    """Write fact rows partitioned by quantity and UTC year, in time order.
+
+    Rows of one quantity and year meet in few, evenly sized files: Spark splits
+    large groups and joins small ones.  The order lets a later load skip what
+    lies outside its own period.
+    """
+    (df.hint("rebalance", "grootheid", "year").sortWithinPartitions("grootheid", "year", "measured_at")
+       .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("grootheid", "year")
        .parquet(path))
 
 
-def write_version(df: DataFrame, base: str, name: str, version: str) -> str:
-    """Write a new version of a small table to its own folder; returns the path.
+def save_version(df: DataFrame, base: str, name: str) -> None:
+    """Add a new version of a small table, which ``read_table`` returns from then on.
 
-    Parquet has no UPDATE, so a changed dimension is written whole to a new
-    folder and readers switch to it; the previous version stays intact.
+    Parquet has no UPDATE, so a changed dimension is written whole beside its
+    earlier versions, which stay intact.
     """
-    path = os.path.join(base, name, f"version={version}")
-    df.write.mode("overwrite").parquet(path)
-    return path
+    df.write.parquet(os.path.join(table_path(base, name), f"{VERSION}={time.time_ns()}"))
+
+
+def with_lineage(fact: DataFrame) -> DataFrame:
+    """Fact rows with their landed file and line, NULL for rows loaded before these were kept."""
+    for name, dtype in (("ingest_file", "string"), ("ingest_line", "bigint")):
+        if name not in fact.columns:
+            fact = fact.withColumn(name, F.lit(None).cast(dtype))
+    return fact
 
 
 #: Bucket columns of the fact table: the leading part of its key.  Including
@@ -81,10 +89,7 @@ def save_bucketed_facts(df: DataFrame, name: str, path: str, buckets: int, mode:
     table bucket by bucket without shuffling it.  Rows loaded before lineage
     was kept get NULL ``ingest_file`` and ``ingest_line``.
     """
-    for name_, dtype in (("ingest_file", "string"), ("ingest_line", "bigint")):
-        if name_ not in df.columns:
-            df = df.withColumn(name_, F.lit(None).cast(dtype))
-    (df.repartition(buckets, *FACT_BUCKET_COLUMNS)
+    (with_lineage(df).repartition(buckets, *FACT_BUCKET_COLUMNS)
        .write.mode(mode).option("path", path)
        .partitionBy("grootheid", "year")
        .bucketBy(buckets, *FACT_BUCKET_COLUMNS).sortBy(*FACT_BUCKET_COLUMNS)
