@@ -8,6 +8,8 @@ by a cross join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,6 +127,24 @@ def bundle_lines(lists: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def bundle_document(lines: DataFrame, built: str, lists: Sequence[str]) -> DataFrame:
+    """The bundle as the lines of one JSON object, in order: the build date, then an array of rows per list.
+
+    Brackets and commas are part of the lines, so part files written from this
+    and joined in their order are the document; no task holds the whole of it.
+    """
+    place = F.array_position(F.array(*[F.lit(name) for name in lists]), F.col("list"))
+    first = lines.groupBy("list").agg(F.min("json").alias("first"))
+    rows = lines.join(first, "list").select(
+        place.cast("int").alias("place"), F.lit(1).alias("part"), "json",
+        F.concat(F.when(F.col("json") == F.col("first"), "").otherwise(","), "json").alias("value"))
+    frame = [(0, 0, "", f'{{"generated":"{built}"'), (len(lists) + 1, 0, "", "}")]
+    for at, name in enumerate(lists, 1):
+        frame += [(at, 0, "", f',"{name}":['), (at, 2, "", "]")]
+    frame = lines.sparkSession.createDataFrame(frame, "place int, part int, json string, value string")
+    return rows.unionByName(frame).orderBy("place", "part", "json").select("value")
+
+
 def bundle_sizes(lines: DataFrame, list_limit_kb: float = LIST_LIMIT_KB,
                  bundle_limit_kb: float = BUNDLE_LIMIT_KB) -> DataFrame:
     """Rows and kilobytes per list and in all, flagging lists and a bundle over their limits.

@@ -78,21 +78,21 @@ def report_lists(spark: SparkSession, fact: DataFrame, dim_station: DataFrame, f
 
 def build_bundle(spark: SparkSession, fact: DataFrame, dim_station: DataFrame, folder: str,
                  built: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the dashboard bundle as JSON lines and return (lines, sizes).
+    """Write the dashboard's JSON document and return (lines, sizes).
 
-    The document is one JSON object per line: a header line with the build
-    date, then one line per report row tagged with its list.  Lines are written
-    by many tasks, so no task or driver holds the whole document.
+    The part files of ``bundle_json``, joined in order, are the document.  The
+    lines returned are its rows by list, with the build date as the first.
     """
     built = built or dt.date.today()
-    lines = views.bundle_lines(report_lists(spark, fact, dim_station, folder))
+    lists = report_lists(spark, fact, dim_station, folder)
+    lines = views.bundle_lines(lists)
     header = spark.createDataFrame([("generated", f'{{"generated":"{built.isoformat()}"}}')], "list string, json string")
     path = os.path.join(folder, "bundle")
     header.unionByName(lines).write.mode("overwrite").partitionBy("list").parquet(path)
     written = spark.read.parquet(path)
-    (written.select(F.to_json(F.struct(F.col("list"), F.parse_json("json").alias("row"))).alias("value"))
-            .write.mode("overwrite").text(os.path.join(folder, "bundle_jsonl")))
-    sizes = views.bundle_sizes(written.where(F.col("list") != "generated"))
+    rows = written.where(F.col("list") != "generated")
+    views.bundle_document(rows, built.isoformat(), list(lists)).write.text(os.path.join(folder, "bundle_json"))
+    sizes = views.bundle_sizes(rows)
     sizes.write.mode("overwrite").parquet(os.path.join(folder, "bundle_sizes"))
     return written, spark.read.parquet(os.path.join(folder, "bundle_sizes"))
 
