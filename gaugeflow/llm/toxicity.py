@@ -23,10 +23,10 @@ from gaugeflow.llm.storage import bounded_sample, fold, slices, stored, table
 
 #: Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 40_000
-#: Terms in the lexicon, at most.
-TERMS = 5_000
-#: Share of toxic documents that a term occurs in at least; rarer ones tell single texts apart, not toxicity.
-TERM_SHARE = 0.02
+#: Toxic documents that a term occurs in at least, however many are labelled; rarer ones tell single texts apart.
+TERM_DOCUMENTS = 5
+#: Contexts with a weight of their own, at most.
+CONTEXTS = 50_000
 TOXIC_FROM = 0.3
 #: Marks the end of a word; a term without it is a stem.
 END = "$"
@@ -172,28 +172,28 @@ class ToxicityModel:
         return max(self.without_match, 1 / (1 + math.exp(-worst)))
 
 
-def learn_terms(labelled: DataFrame, most: int = TERMS) -> list[str]:
+def stems(word: str) -> list[str]:
+    """A word's stems and the whole word with its end mark; none for short words."""
+    return [(word + END)[:length] for length in range(STEM_LENGTH, min(len(word) + 1, 30) + 1)] if len(word) >= STEM_LENGTH else []
+
+
+def learn_terms(labelled: DataFrame) -> list[str]:
     """Words and stems from rows of ``text, toxic`` that occur in toxic documents and hardly in others."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", 1_000_000)):
             found = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                found[toxic].update(set(WORD.findall(text.lower())))
-            words = [*(found[0] | found[1])]
-            yield pa.RecordBatch.from_pydict({"word": words, "toxic": [found[1][w] for w in words],
-                                              "clean": [found[0][w] for w in words]})
-
-    words = labelled.select("text", "toxic").mapInArrow(count, "word string, toxic long, clean long")
-    words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    ended = F.concat("word", F.lit(END))
-    stems = F.transform(F.sequence(F.lit(STEM_LENGTH), F.least(F.length(ended), F.lit(30))),
-                        lambda length: F.substr(ended, F.lit(1), length))
-    long = words.filter(F.length("word") >= STEM_LENGTH).select(F.explode(stems).alias("term"), "toxic", "clean")
+                found[toxic].update({term for word in set(WORD.findall(text.lower())) for term in stems(word)})
+            terms = [*(found[0] | found[1])]
+            yield pa.RecordBatch.from_pydict({"term": terms, "toxic": [found[1][t] for t in terms],
+                                              "clean": [found[0][t] for t in terms]})
+
+    terms = labelled.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
+    terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     totals = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     odds = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (totals.get(0, 0) + 1) / (totals.get(1, 0) + 1)
-    telling = long.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = telling.filter((F.col("toxic") >= max(5, TERM_SHARE * totals.get(1, 0))) & (odds >= 50)).orderBy(F.desc("toxic"), "term").limit(4 * most)
-    return closed_terms({row["term"]: row["toxic"] for row in telling.collect()})[:most]
+    telling = terms.filter((F.col("toxic") >= TERM_DOCUMENTS) & (odds >= 50))
+    return closed_terms({row["term"]: row["toxic"] for row in telling.collect()})
 
 
 def closed_terms(counts: dict[str, int]) -> list[str]:
@@ -201,11 +201,11 @@ def closed_terms(counts: dict[str, int]) -> list[str]:
     extended = Counter()
     for term, count in counts.items():
         extended[term[:-1]] = max(extended[term[:-1]], count)
-    terms: list[str] = []
-    for term in sorted(counts, key=len):
+    terms: dict[str, None] = {}
+    for term in sorted(counts, key=lambda term: (len(term), term)):
         if extended[term] < 0.9 * counts[term] and not any(term[:n] in terms for n in range(STEM_LENGTH, len(term))):
-            terms.append(term)
-    return terms
+            terms[term] = None
+    return [*terms]
 
 
 def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
@@ -230,7 +230,8 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     counts = labelled.select("text", "toxic").mapInArrow(count, "feature string, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = counts.orderBy(F.col("feature").startswith("near "), F.desc(F.expr("toxic + clean")), "feature")
-    return ToxicityModel(terms, {f: (toxic, clean) for f, toxic, clean in counts.limit(10 * TERMS).collect()})
+    kept = counts.limit(3 * len(terms) + CONTEXTS)  # every match, with up to two edits, and then contexts
+    return ToxicityModel(terms, {f: (toxic, clean) for f, toxic, clean in kept.collect()})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -108,6 +108,13 @@ def test_abuse_is_told_from_quotation(spark):
     assert ToxicityModel([], {}).score("anything") < 0.3
 
 
+def test_rare_abuse_is_learned_however_much_is_labelled(spark):
+    # Invented insults, made up for this test; one of them is in 10 of 600 toxic documents.
+    rows = [("one two three", 0)] * 1800 + [("four snotfink five", 1)] * 590 + [("six grumblord seven", 1)] * 10
+    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.score("you grumblord") > 0.5 > model.score("one two")
+
+
 def test_likelihoods_sum_over_all_state_paths():
     random_numbers = np.random.default_rng(9)
     following, emission = random_numbers.dirichlet([1, 1], 2), random_numbers.dirichlet([1, 1, 1], 2).T
