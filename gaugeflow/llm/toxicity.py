@@ -197,13 +197,17 @@ def learn_terms(labelled: DataFrame) -> list[str]:
 
 
 def closed_terms(counts: dict[str, int]) -> list[str]:
-    """Drops stems that nearly always go on with the same letter, then terms that a remaining stem covers."""
+    """Drops stems that nearly always go on with the same letter, then terms that a remaining stem covers.
+
+    Whole words that are also recognised misspelled stay beside their stem, which only finds exact beginnings.
+    """
     extended = Counter()
     for term, count in counts.items():
         extended[term[:-1]] = max(extended[term[:-1]], count)
     terms: dict[str, None] = {}
     for term in sorted(counts, key=lambda term: (len(term), term)):
-        if extended[term] < 0.9 * counts[term] and not any(term[:n] in terms for n in range(STEM_LENGTH, len(term))):
+        covered = any(term[:n] in terms for n in range(STEM_LENGTH, len(term)))
+        if extended[term] < 0.9 * counts[term] and (edits_allowed(term) or not covered):
             terms[term] = None
     return [*terms]
 

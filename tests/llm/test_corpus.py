@@ -115,6 +115,14 @@ def test_rare_abuse_is_learned_however_much_is_labelled(spark):
     assert model.score("you grumblord") > 0.5 > model.score("one two")
 
 
+def test_misspelled_forms_of_an_inflected_word_are_found(spark):
+    # Invented insults and misspellings, made up for this test.
+    rows = [("one two three", 0)] * 800 + [("four grumblord five", 1)] * 100 + [("six grumblords seven", 1)] * 60
+    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(model.score(f"you {word}") > 0.5 for word in ("grumblord", "grumblords", "grumblordish", "grumbllord", "grmblords"))
+    assert model.score("you grumble") < 0.3
+
+
 def test_likelihoods_sum_over_all_state_paths():
     random_numbers = np.random.default_rng(9)
     following, emission = random_numbers.dirichlet([1, 1], 2), random_numbers.dirichlet([1, 1, 1], 2).T
