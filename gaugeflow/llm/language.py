@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.storage import bounded_sample, fold, slices, table
+from gaugeflow.llm.storage import bounded_sample_of_each, fold, slices, table
 
 UNDETERMINED = "und"
-#: Labelled documents that the n-grams are learned from, at most.
+#: Labelled documents that a language's n-grams are learned from, at most.
 TRAINING_DOCUMENTS = 40_000
 #: N-grams per language, at most.
 LANGUAGE_NGRAMS = 40_000
@@ -85,7 +85,8 @@ class LanguageFilters:
 def learn_languages(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageFilters:
     """Learns each language's n-grams from rows of ``doc_id, text, lang``; null texts and languages are left out.
 
-    A language keeps the frequent n-grams that are not much more frequent elsewhere.
+    Of each language about ``most`` documents are read, so that rare ones keep all of theirs.  A language keeps
+    the frequent n-grams that are not much more frequent elsewhere.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", 2_000_000)):
@@ -97,7 +98,8 @@ def learn_languages(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lang
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(gram), "gram": gram.view(np.int64), "n": number})
 
     usable = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
-    counts = bounded_sample(usable, "doc_id", most).mapInArrow(count, "lang string, gram long, n long")
+    sample = bounded_sample_of_each(usable, "lang", "doc_id", most).select("text", "lang")
+    counts = sample.mapInArrow(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     ranked = counts.withColumn("rate", rate).withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))

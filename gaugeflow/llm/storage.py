@@ -51,3 +51,10 @@ def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows of ``df``, or all if it has fewer; the same rows each time, by a hash of their key."""
     share = most / max(1, df.count())
     return df if share >= 1 else df.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def bounded_sample_of_each(df: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """About ``most`` rows of each group, or all if it has fewer, chosen by a hash of their key; no null groups."""
+    shares = df.groupBy(group).agg((F.lit(float(most)) / F.count("*")).alias("_share"))
+    place = F.pmod(F.xxhash64(key), F.lit(1_000_000_000)) / 1e9
+    return df.join(F.broadcast(shares), group).filter(place < F.col("_share")).drop("_share")

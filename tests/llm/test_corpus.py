@@ -73,6 +73,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_all_its_documents(spark):
+    texts = {"en": "the house stands near river water", "nl": "het huis staat aan de rivier"}
+    rows = [(i, texts["nl" if i % 500 == 0 else "en"], "nl" if i % 500 == 0 else "en") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = learn_languages(docs, most=100)
+    assert filters.languages == ["en", "nl"]
+    assert filters.predict("het huis aan de rivier")[0] == "nl" and filters.predict("the river house")[0] == "en"
+
+
 def edits(a: str, b: str) -> int:
     row = [*range(len(b) + 1)]
     for i, x in enumerate(a, 1):
