@@ -36,9 +36,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the least document of each class of near duplicates."""
-    kept = join_similar(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(stored(kept, "kept"), "doc_id", "left_semi")
+    """Keeps the least document of each class of near duplicates.
+
+    Rows are told apart by a key of their own, as ids may be null or repeated; null ids count as the greatest.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    classes = join_similar(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(F.min(order).alias("least"))
+    return rows.join(stored(kept.select("least._row"), "kept"), "_row", "left_semi").drop("_row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

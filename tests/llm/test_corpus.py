@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.language import identify_languages, learn_languages
 from gaugeflow.llm.markov import MarkovModel, score_texts
@@ -39,6 +40,15 @@ def test_similar_documents_are_those_of_all_pairs(spark):
     assert found == {i: (group[i], sum(near[i])) for i in range(len(texts))}
 
 
+def test_one_row_of_similar_ones_stays_whatever_its_id(spark):
+    rows = [(None, "alone without an id"), (None, "twice without an id"), (None, "twice without an id"), (7, "a repeated row"),
+            (7, "a repeated row"), (None, "named once"), (9, "named once"), (8, "named once"), (3, None), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[i] for i in (0, 1, 3, 7, 8, 9)]))
+
+
 def test_a_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(60, 50), (50, 50), (70, 70)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
