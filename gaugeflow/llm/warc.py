@@ -77,7 +77,7 @@ def write_records(records: DataFrame, folder: str) -> None:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives in a folder: type, identifiers, http headers and payload.
 
-    ``payload`` is null for a revisit.  A record that is shorter than it declares ends the job with an error.
+    ``concurrent_to`` lists all records that a record names as concurrent.  ``payload`` is null for a revisit.  A record that is shorter than it declares ends the job with an error.
     """
     lines = spark.read.option("lineSep", BOUNDARY).text(folder).filter("value != ''")
     parts = lines.select(F.split("value", GAP, 2).alias("parts"))
@@ -91,7 +91,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     block = F.coalesce(F.try_element_at("parts", F.lit(2)), F.lit(""))
     rows = parts.select(
         named("WARC-Type").alias("type"), named("WARC-Record-ID").alias("record_id"),
-        named("WARC-Concurrent-To").alias("concurrent_to"), named("WARC-Refers-To").alias("refers_to"),
+        F.regexp_extract_all(heads, F.lit(r"(?i)\nWARC-Concurrent-To:[ \t]*([^\r]+)\r"), F.lit(1)).alias("concurrent_to"), named("WARC-Refers-To").alias("refers_to"),
         named("WARC-Target-URI").alias("url"), named("WARC-Date").alias("date"),
         named("WARC-Payload-Digest").alias("digest"), size.alias("size"), block.alias("block"))
     # The last record of a file still has the gap behind it.
@@ -112,13 +112,18 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per response or revisit, with ``request`` and ``metadata`` nested in it, null where there is none.
+    """One row per response or revisit, with its ``requests`` and ``metadata`` records nested in it as arrays.
 
-    A record belongs to the capture that it names as concurrent.  Of several requests, or several metadata
-    records, for one capture, that with the greatest identifier is shown.
+    A record belongs to a capture if either names the other as concurrent.
     """
-    answers = records.filter(F.col("type").isin("response", "revisit")).drop("concurrent_to")
-    content = F.struct("record_id", "payload")
-    beside = records.filter(F.col("type").isin("request", "metadata")).groupBy(F.col("concurrent_to").alias("record_id")).agg(
-        *(F.max(F.when(F.col("type") == kind, content)).alias(kind) for kind in ("request", "metadata")))
-    return answers.join(beside, "record_id", "left")
+    records = stored(records, "archive-records")
+    answers = records.filter(F.col("type").isin("response", "revisit"))
+    others = records.filter(F.col("type").isin("request", "metadata")).select(
+        "type", "concurrent_to", F.col("record_id").alias("other"), F.struct("record_id", "payload").alias("content"))
+    naming = others.select(F.explode("concurrent_to").alias("record_id"), "type", "content")
+    named = answers.select("record_id", F.explode("concurrent_to").alias("other")).join(others, "other")
+    beside = naming.unionAll(named.select("record_id", "type", "content")).groupBy("record_id").agg(
+        *(F.sort_array(F.collect_set(F.when(F.col("type") == kind, F.col("content")))).alias(name)
+          for kind, name in (("request", "requests"), ("metadata", "metadata"))))
+    found = answers.drop("concurrent_to").join(beside, "record_id", "left")
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})

@@ -200,4 +200,19 @@ def test_captures_come_back_whole(spark, scratch):
         row, digest = found[f"<urn:{i}>"], base64.b32encode(hashlib.sha1(payload.encode()).digest()).decode()
         assert (row["payload_digest"], row["payload_bytes"]) == (digest, len(payload.encode()))
         assert (row["payload"], row["refers_to"]) == ((None, "<urn:3>") if i == 0 else (payload, None))
-    assert found["<urn:0>"]["request"]["payload"] == "GET /" and found["<urn:1>"]["request"] is None
+    assert [r["payload"] for r in found["<urn:0>"]["requests"]] == ["GET /"] and found["<urn:1>"]["requests"] == []
+
+
+def test_captures_hold_all_records_that_either_side_names(spark, scratch):
+    # Made-up records: the response names its request, and one metadata record names two responses.
+    def record(kind, number, *concurrent):
+        links = "".join(f"WARC-Concurrent-To: <urn:{n}>\r\n" for n in concurrent)
+        return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{number}>\r\n{links}Content-Length: 1\r\n\r\nx",)
+
+    rows = [record("response", 1, 3, 4), record("response", 2), record("request", 3, 1), record("request", 4),
+            record("metadata", 5, 1, 2), record("metadata", 6, 2), record("response", 7)]
+    folder = os.path.join(scratch, "archive")
+    write_records(spark.createDataFrame(rows, "record string"), folder)
+    found = {r["record_id"][5:-1]: [[o["record_id"][5:-1] for o in r[name]] for name in ("requests", "metadata")]
+             for r in assemble_captures(read_records(spark, folder)).collect()}
+    assert found == {"1": [["3", "4"], ["5"]], "2": [[], ["5", "6"]], "7": [[], []]}
