@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 from gaugeflow.llm.chunks import KnownWords
 
@@ -40,8 +41,16 @@ def load_encoder(tokenizer: str) -> KnownWords:
     length[[*ranks.values()]] = [*map(len, ranks)]
     length[[*special.values()]] = [len(token.encode()) for token in special]
 
+    @lru_cache(maxsize=1)
+    def slower_encoder() -> Tokenizer:
+        return Tokenizer.from_str(tokenizer)
+
     def encode_text(text: str) -> bytes:
-        return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        try:
+            ids = encoding.encode(text, allowed_special="all")
+        except ValueError:  # white space too long for the faster encoder's pattern
+            ids = slower_encoder().encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def encode_words(words: list[str]) -> list[bytes]:
         joined = "".join([" " + word for word in words])

@@ -87,13 +87,14 @@ def with_paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 
 def build_manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
-    """Adds ``subroot``, ``root`` and ``path`` to rows that have a ``leaf`` digest; other columns stay.
+    """Adds ``subroot``, ``root`` and ``path`` to rows that have a ``leaf`` digest; other columns stay, but for these names.
 
     Leaves are ordered by ``order`` within each ``group``, equal ones by digest; groups by their bytes.  Nulls come
     first in both.  Repeated rows are leaves of their own.  No rows give no manifest.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    ranked = with_ranks(stored(leaves.withColumn("tree", tree), "leaves"), [order, "leaf"])
+    rows = leaves.select(tree.alias("tree"), F.col(order).alias("order"), "leaf", F.struct("*").alias("row"))
+    ranked = with_ranks(stored(rows, "leaves"), ["order", "leaf"])
     levels, tops = grow(ranked)
     groups = with_ranks(stored(tops.select(F.lit("").alias("tree"), F.col("tree").alias("group"), F.col("digest").alias("leaf")),
                                "subroots"), ["group"])
@@ -101,7 +102,8 @@ def build_manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
     above = with_paths(groups, crown).join(roots, "tree").select(
         F.col("group").alias("tree"), F.col("leaf").alias("subroot"), F.col("digest").alias("root"), F.col("path").alias("crown"))
     return (with_paths(ranked, levels).join(stored(above, "crown"), "tree")
-            .withColumn("path", F.concat("path", "crown")).drop("tree", "size", "low", "high", "crown"))
+            .select(*[f"row.{name}" for name in leaves.columns if name not in ("subroot", "root", "path")],
+                    "subroot", "root", F.concat("path", "crown").alias("path")))
 
 
 def folded_root(leaf: str, path: str = "path") -> Column:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.byte_bpe import byte_of_character
 from gaugeflow.llm.storage import slices, table, tokenizer_text
 
-#: Follows the last byte of a word.
-END = 256
+#: Added to the last byte of a word, so that a token with the end mark fits nowhere else.
+LAST = 256
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -78,16 +78,16 @@ class WordCounts(dict):
         super().__init__()
         model = json.loads(tokenizer)["model"]
         byte, suffix = byte_of_character(), model["end_of_word_suffix"]
-        self.automaton = LongestMatch(
-            tuple(byte[c] for c in token.removesuffix(suffix)) + (END,) * token.endswith(suffix)
-            for token in model["vocab"])
+        tokens = [([byte[c] for c in token.removesuffix(suffix)], token.endswith(suffix)) for token in model["vocab"]]
+        self.automaton = LongestMatch((*symbols[:-1], symbols[-1] + LAST * ends) for symbols, ends in tokens if symbols)
         self.most = most
 
     def __missing__(self, part: str) -> tuple[int, int]:
         if len(self) >= self.most:
             self.clear()
         words = WORD_PATTERN.findall(unicodedata.normalize("NFC", part).lower())
-        value = self[part] = len(words), sum(self.automaton.count((*word.encode(), END)) for word in words)
+        symbols = [word.encode() for word in words]
+        value = self[part] = len(words), sum(self.automaton.count((*word[:-1], word[-1] + LAST)) for word in symbols)
         return value
 
 

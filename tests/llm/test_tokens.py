@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.byte_bpe import load_encoder
+from gaugeflow.llm.byte_bpe import byte_of_character, load_encoder
 from gaugeflow.llm.packing import WINDOW, best_fit, cut_documents, pack_documents
 from gaugeflow.llm.storage import tokenizer_text
 from gaugeflow.llm.token_counts import LongestMatch, count_tokens
@@ -62,6 +63,34 @@ def test_texts_without_words_have_no_tokens(spark):
     assert counts == {1: (0, 0), 2: (0, 0), 3: (2, 2)}
 
 
+def test_tokens_fit_the_end_of_a_word_only_with_its_mark(spark):
+    tokenizer = tokenizer_text("word_bpe_49k.json")
+    byte = byte_of_character()
+    vocabulary = {(bytes(byte[c] for c in t.removesuffix("</w>")), t.endswith("</w>")) for t in json.loads(tokenizer)["model"]["vocab"]}
+    choose = random.Random(12)
+    words = ["für", "übergrößen", *("".join(choose.choices("aeinrstüéñç中", k=choose.randint(1, 12))) for _ in range(500))]
+
+    def plain(word: bytes) -> int:
+        at = count = 0
+        while at < len(word):
+            at = max(end for end in range(at + 1, len(word) + 1) if (word[at:end], end == len(word)) in vocabulary)
+            count += 1
+        return count
+
+    found = count_tokens(spark.createDataFrame([(i, word, "") for i, word in enumerate(words)], SCHEMA), tokenizer)
+    assert {r["doc_id"]: r["n_tokens"] for r in found.collect()} == {i: plain(word.encode()) for i, word in enumerate(words)}
+    assert plain("für".encode()) == 3
+    assert count_tokens(spark.createDataFrame([], SCHEMA), tokenizer).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space_is_packed(spark, space):
+    tokenizer, text = tokenizer_text("byte_bpe_50k.json"), "a" + space * 1_000_000 + "b"
+    pieces = cut_documents(spark.createDataFrame([(1, text, "")], SCHEMA), tokenizer).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(p["ids"] for p in pieces), "<u4").tolist()
+    assert ids == [*Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_best_fit_places_like_a_plain_search():
     choose = random.Random(3)
     for _ in range(30):
