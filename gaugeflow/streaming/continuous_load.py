@@ -1,21 +1,23 @@
 """Continuous fact load: landed raw files read as a stream, loaded in micro-batches.
 
-Each micro-batch runs the same insert-if-absent load as the batch job
-(``plans.warehouse.load_readings``): conform, reject with a reason, keep the
-first row per key, skip keys already in the fact table, append.  There is no
-watermark: a late reading is accepted whenever its date is in the calendar.
+Each micro-batch is conformed and rejected like a batch load and adds the first
+row per key to a store that only grows (``sources.loads``).  It reads nothing
+that was loaded before, so a batch costs the same however large the table is,
+and a late reading rewrites nothing.  There is no watermark: a late reading is
+accepted whenever its date is in the calendar.
+
+``streamed_facts`` merges the batches when they are read: the first row in
+ingest order wins whatever batch it came in.  ``merge_batches`` does so once for
+all batches so far, which keeps reading cheap.
 
 Exactly-once comes from two things: the stream's checkpoint records which
-files each batch consumed, and a batch that is replayed after a failure
-finds its own rows already in the fact table and changes nothing.  Fact rows
-carry their ingest file and line, so when a file lands late with an earlier
-row for a key the stream already wrote, that row replaces the later one: the
-first row in ingest order wins whatever batch it came in.
+files each batch consumed, and a batch counts from the moment the store's list
+names it.  Replayed, a finished batch changes nothing and another starts afresh.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,86 +25,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.operators import warehouse as wh
-from gaugeflow.plans.warehouse import read_if_present
 from gaugeflow.session import use_utc
-from gaugeflow.sources.warehouse import write_fact_table
+from gaugeflow.sources.loads import finish_load, finished_loads, read_loads, write_load
 
 #: Schema of landed raw readings (text as read, plus ingest order).
 RAW_SCHEMA = ("station_code string, timestamp string, value_cm string, grootheid string, proces_type string, "
               "hoedanigheid string, quality_code string, status string, source_file string, line_no bigint")
 
+#: Schema of the stored rows: facts with the landed file and line they came from.
+ACCEPTED_SCHEMA = ("station_id bigint, date_id int, measured_at timestamp, value_cm decimal(18,6), grootheid string, "
+                   "proces_type string, hoedanigheid string, quality_code smallint, status string, year int, "
+                   "ingest_file string, ingest_line bigint")
 
-def load_batch(batch: DataFrame, batch_id: int, dim_station: DataFrame, target: str, work: str,
-               loaded: DataFrame | None = None) -> None:
-    """Load one micro-batch into the fact table at ``target`` (idempotent on replay).
+#: Schema of the stored rejects.
+REJECT_SCHEMA = ("source_file string, line_no bigint, station_code string, measured_at timestamp, grootheid string, "
+                 "proces_type string, hoedanigheid string, reject_reason string")
 
-    Keys in ``loaded`` are never touched.  A key the stream already wrote is
-    replaced only when this batch holds an earlier row in ingest order (a file
-    that landed late); those corrections rewrite just the quantity-and-year
-    partitions they fall in.  Everything is staged under ``work`` first, so a
-    replayed batch finds its rows in place and changes nothing.
-    """
-    spark = batch.sparkSession
-    key = list(wh.FACT_KEY)
+#: Names the loads that hold several batches.
+MERGED = "merged-"
+
+
+def store_batch(batch: DataFrame, batch_id: int, dim_station: DataFrame, store: str,
+                accept: Callable[[DataFrame], DataFrame] = wh.first_loadable) -> None:
+    """Add a micro-batch to the store: what ``accept`` makes of its rows, and its rejects."""
+    spark, load = batch.sparkSession, f"batch-{batch_id:09d}"
+    done = finished_loads(spark, store)
+    if load in done or any(name.startswith(MERGED) and name[len(MERGED):] >= load for name in done):
+        return
     classified = wh.classify_raw(batch, dim_station).persist(StorageLevel.MEMORY_AND_DISK)
-    firsts = wh.first_loadable(classified)
-    reach = wh.batch_reach(classified)
-    if loaded is not None:
-        firsts = firsts.join(loaded.select(*key).where(reach), key, "left_anti")
-    current = read_if_present(spark, target)
-    staged_new = os.path.join(work, "staged", f"batch={batch_id}")
-    staged_fix = os.path.join(work, "corrections", f"batch={batch_id}")
-    if current is None:
-        new, fixes = firsts, None
-    else:
-        seen = current.where(reach).select(
-            *key, F.col("ingest_file").alias("seen_file"), F.col("ingest_line").alias("seen_line"))
-        matched = firsts.join(seen, key, "left").persist(StorageLevel.MEMORY_AND_DISK)
-        new = matched.where(F.col("seen_file").isNull()).drop("seen_file", "seen_line")
-        fixes = (matched.where(F.col("seen_file").isNotNull()
-                               & wh.earlier(F.col("ingest_file"), F.col("ingest_line"),
-                                            F.col("seen_file"), F.col("seen_line")))
-                        .drop("seen_file", "seen_line"))
-    new.write.mode("overwrite").parquet(staged_new)
-    if fixes is not None:
-        fixes.write.mode("overwrite").parquet(staged_fix)
-        matched.unpersist()
-    wh.rejected_rows(classified).write.mode("overwrite").parquet(os.path.join(work, "rejects", f"batch={batch_id}"))
+    write_load(accept(classified), store, "accepted", load)
+    write_load(wh.rejected_rows(classified), store, "rejects", load)
     classified.unpersist()
-    appended = spark.read.parquet(staged_new)
-    if not appended.isEmpty():
-        write_fact_table(appended, target, mode="append")
-    if fixes is not None:
-        corrections = spark.read.parquet(staged_fix)
-        if not corrections.isEmpty():
-            replace_rows(spark, target, corrections, os.path.join(work, "rewrite", f"batch={batch_id}"))
-
-
-def replace_rows(spark: SparkSession, target: str, corrections: DataFrame, scratch: str) -> None:
-    """Replace the rows of ``corrections``' keys in ``target``, rewriting only the partitions they touch."""
-    touched = corrections.select("grootheid", "year").distinct()
-    current = spark.read.parquet(target).join(F.broadcast(touched), ["grootheid", "year"], "left_semi")
-    kept = current.join(corrections.select(*wh.FACT_KEY, "year"), [*wh.FACT_KEY, "year"], "left_anti")
-    kept.unionByName(corrections).write.mode("overwrite").parquet(scratch)
-    write_fact_table(spark.read.parquet(scratch), target, mode="overwrite")
-
-
-def start_continuous_load(spark: SparkSession, landing: str, dim_station: DataFrame, target: str, work: str,
-                          checkpoint: str, loaded: DataFrame | None = None, files_per_batch: int = 1,
-                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start streaming landed raw Parquet files from ``landing`` into the fact table at ``target``.
-
-    ``loaded`` is the fact table the stream appends to when it lives
-    elsewhere (its keys count as loaded).  With ``available_now`` the query
-    processes everything landed so far and stops; otherwise it runs on
-    ``processing_time`` triggers until stopped.
+    finish_load(spark, store, load)
+
+
+def streamed_facts(spark: SparkSession, store: str, loaded: DataFrame | None = None) -> DataFrame:
+    """The facts that the stream added so far: the first row in ingest order of every key not in ``loaded``."""
+    rows = read_loads(spark, store, "accepted", ACCEPTED_SCHEMA).withColumnsRenamed(
+        {"ingest_file": "source_file", "ingest_line": "line_no"})
+    firsts = wh.as_fact_rows(wh.first_per_key(rows))
+    return firsts if loaded is None else firsts.join(loaded.select(*wh.FACT_KEY), list(wh.FACT_KEY), "left_anti")
+
+
+def merge_batches(spark: SparkSession, store: str) -> None:
+    """Replace all batches so far by one load with a single row per key; a stop in between changes nothing."""
+    done = finished_loads(spark, store)
+    if len(done) > 1:
+        merged = MERGED + max(name.removeprefix(MERGED) for name in done)
+        write_load(streamed_facts(spark, store), store, "accepted", merged)
+        write_load(read_loads(spark, store, "rejects", REJECT_SCHEMA).drop("load"), store, "rejects", merged)
+        finish_load(spark, store, merged, replaces=tuple(done))
+
+
+def start_continuous_load(spark: SparkSession, landing: str, dim_station: DataFrame, store: str, checkpoint: str,
+                          files_per_batch: int = 1, available_now: bool = True, processing_time: str | None = None,
+                          accept: Callable[[DataFrame], DataFrame] = wh.first_loadable) -> StreamingQuery:
+    """Start streaming landed raw Parquet files from ``landing`` into ``store``, which belongs to this checkpoint.
+
+    With ``available_now`` the query processes everything landed so far and
+    stops; otherwise it runs on ``processing_time`` triggers until stopped.
     """
     use_utc(spark)
     stream = (spark.readStream.format("parquet").schema(RAW_SCHEMA)
                    .option("maxFilesPerTrigger", files_per_batch).load(landing))
     writer = (stream.writeStream.queryName("continuous_load")
                     .option("checkpointLocation", checkpoint)
-                    .foreachBatch(lambda df, i: load_batch(df, i, dim_station, target, work, loaded)))
+                    .foreachBatch(lambda df, i: store_batch(df, i, dim_station, store, accept)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()

@@ -17,7 +17,7 @@ from gaugeflow.plans.warehouse import load_readings
 from gaugeflow.sources import landing
 from gaugeflow.sources import responses as rs
 from gaugeflow.sources.warehouse import read_table
-from gaugeflow.streaming.continuous_load import start_continuous_load
+from gaugeflow.streaming.continuous_load import start_continuous_load, streamed_facts
 from tests.builders import facts, stations
 
 
@@ -151,14 +151,12 @@ def test_stream_load_equals_batch_load(spark, sf001, scratch):
         raw.where(run == name).coalesce(1).write.mode("append").parquet(landing_dir)
     part = spark.read.parquet(landing_dir)
     target = os.path.join(scratch, "stream_fact")
-    query = start_continuous_load(spark, landing_dir, dim, target, os.path.join(scratch, "sw"),
-                                  os.path.join(scratch, "ckpt"))
+    query = start_continuous_load(spark, landing_dir, dim, target, os.path.join(scratch, "ckpt"))
     query.awaitTermination()
-    again = start_continuous_load(spark, landing_dir, dim, target, os.path.join(scratch, "sw"),
-                                  os.path.join(scratch, "ckpt"))
+    again = start_continuous_load(spark, landing_dir, dim, target, os.path.join(scratch, "ckpt"))
     again.awaitTermination()
     batch = load_readings(spark, part, dim, os.path.join(scratch, "batch_fact"), os.path.join(scratch, "bw"))
-    streamed = spark.read.parquet(target)
+    streamed = streamed_facts(spark, target)
     cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm", "status"]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.inserted_rows.select(*cols).collect())
 
@@ -171,12 +169,11 @@ def test_late_file_replaces_rows_loaded_from_later_files(spark, sf001, scratch):
     for name in reversed(runs):
         raw.where(run == name).coalesce(1).write.mode("append").parquet(landing_dir)
     target = os.path.join(scratch, "stream_fact")
-    start_continuous_load(spark, landing_dir, dim, target, os.path.join(scratch, "sw"),
-                          os.path.join(scratch, "ckpt")).awaitTermination()
+    start_continuous_load(spark, landing_dir, dim, target, os.path.join(scratch, "ckpt")).awaitTermination()
     batch = load_readings(spark, raw.where(run.isin(*runs)), dim, os.path.join(scratch, "batch_fact"),
                           os.path.join(scratch, "bw"))
     cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm", "status", "ingest_file", "ingest_line"]
-    assert sorted(spark.read.parquet(target).select(*cols).collect()) == sorted(
+    assert sorted(streamed_facts(spark, target).select(*cols).collect()) == sorted(
         batch.inserted_rows.select(*cols).collect())
 
 
@@ -324,18 +321,18 @@ def test_stream_restarted_after_a_stop_neither_loses_nor_repeats(spark, sf001, s
     runs = ("run00000", "run00001", "run00002", "run00003")
     for name in runs:
         raw.where(run == name).coalesce(1).write.mode("append").parquet(landing_dir)
-    target, work, ckpt = (os.path.join(scratch, n) for n in ("fact", "work", "ckpt"))
-    first = start_continuous_load(spark, landing_dir, dim, target, work, ckpt, files_per_batch=1,
+    target, ckpt = (os.path.join(scratch, n) for n in ("fact", "ckpt"))
+    first = start_continuous_load(spark, landing_dir, dim, target, ckpt, files_per_batch=1,
                                   available_now=False, processing_time="1 second")
     deadline = time.time() + 120
     while (first.lastProgress is None or first.lastProgress["batchId"] < 1) and time.time() < deadline:
         time.sleep(0.5)
     first.stop()
-    partial = spark.read.parquet(target).count()
-    start_continuous_load(spark, landing_dir, dim, target, work, ckpt, files_per_batch=1).awaitTermination()
+    partial = streamed_facts(spark, target).count()
+    start_continuous_load(spark, landing_dir, dim, target, ckpt, files_per_batch=1).awaitTermination()
     batch = load_readings(spark, raw.where(run.isin(*runs)), dim, os.path.join(scratch, "batch"),
                           os.path.join(scratch, "bw"))
-    streamed = spark.read.parquet(target)
+    streamed = streamed_facts(spark, target)
     cols = ["station_id", "measured_at", "proces_type", "grootheid", "value_cm", "ingest_file", "ingest_line"]
     assert 0 < partial <= streamed.count()
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.inserted_rows.select(*cols).collect())
