@@ -73,3 +73,23 @@ def preview(catalogue: DataFrame, n: int = 30) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in ("CODE", "GROOTHEIDCODE", "HOEDANIGHEIDCODE",
                                                    "TIJDSTIP_LAATSTE_METING")]
     return catalogue.orderBy(*order).limit(n).select("CODE", "NAAM", "GROOTHEIDCODE", "TIJDSTIP_LAATSTE_METING")
+
+
+def catalogue_changes(before: DataFrame, now: DataFrame, silence_days: int = 30) -> DataFrame:
+    """Series (code and quantity) that appeared, vanished or went silent between two versions of the catalogue.
+
+    A series is silent if its last reading lies more than ``silence_days`` before the newest one of its version; it
+    went silent if it wasn't before.  Unreadable times count as none.  Repeated entries change nothing.
+    """
+    def series(catalogue: DataFrame, version: str) -> DataFrame:
+        last = F.try_to_timestamp("TIJDSTIP_LAATSTE_METING", F.lit("yyyy-MM-dd HH:mm:ss"))
+        newest = catalogue.agg(F.max(last).alias("newest"))  # one row
+        found = catalogue.groupBy("CODE", "GROOTHEIDCODE").agg(F.max("NAAM").alias(f"name_{version}"), F.max(last).alias(f"last_{version}"))
+        heard = F.coalesce(F.col(f"last_{version}") >= F.col("newest") - F.make_dt_interval(F.lit(silence_days)), F.lit(False))
+        return found.join(F.broadcast(newest)).select("*", heard.alias(f"heard_{version}")).drop("newest")
+
+    change = (F.when(F.col("heard_before").isNull(), "appeared").when(F.col("heard_now").isNull(), "vanished")
+              .when(F.col("heard_before") & ~F.col("heard_now"), "silent"))
+    return (series(before, "before").join(series(now, "now"), ["CODE", "GROOTHEIDCODE"], "full")
+            .select("CODE", "GROOTHEIDCODE", F.coalesce("name_now", "name_before").alias("NAAM"), change.alias("change"), "last_before", "last_now")
+            .where(F.col("change").isNotNull()))

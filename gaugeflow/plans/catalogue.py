@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.operators import catalogue as cat
 from gaugeflow.operators.quality import catalogue_counts as count_entries
 from gaugeflow.session import run_folder, use_utc
-from gaugeflow.sources.warehouse import read_table
+from gaugeflow.sources.config import read_series_catalogue
+from gaugeflow.sources.files import download
+from gaugeflow.sources.warehouse import read_table, save_version
 
 #: Search terms used when a caller gives none: common parts of gauge names.
 DEFAULT_TERMS = ("haven", "maas", "ijssel", "meetpunt", "kade")
@@ -52,6 +54,23 @@ def catalogue_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_entries(_catalogue(spark, base))
 
 
+def catalogue_refresh(spark: SparkSession, url: str, warehouse: str) -> DataFrame:
+    """Download the series catalogue (CSV) and store it as the warehouse's new version; returns what changed.
+
+    A failed download, or one without entries or a known column, leaves the stored catalogue as it is.
+    """
+    use_utc(spark)
+    folder = run_folder(spark, "catalogue")
+    download(spark, url, os.path.join(folder, "catalogue.csv"))
+    latest = read_series_catalogue(spark, os.path.join(folder, "catalogue.csv"))
+    if latest.isEmpty():
+        raise ValueError(f"the catalogue at {url} has no entries")
+    changes = os.path.join(folder, "changes")
+    cat.catalogue_changes(read_table(spark, warehouse, "series_catalogue"), latest).write.parquet(changes)
+    save_version(latest, warehouse, "series_catalogue")
+    return spark.read.parquet(changes)
+
+
 _TERMS_SQL = "(VALUES " + ", ".join(f"('{t}')" for t in DEFAULT_TERMS) + ") t(term)"
 _HIT = ("(contains(lower(coalesce(c.NAAM, '')), lower(t.term)) OR "
         "contains(lower(coalesce(c.CODE, '')), lower(t.term)))")

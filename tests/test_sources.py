@@ -6,7 +6,11 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PythonException
+
 from gaugeflow.sources import config
+from gaugeflow.sources.responses import fetch_responses, plan_requests, request_bodies
 
 
 def test_station_yaml_and_missing_key(spark, scratch):
@@ -43,3 +47,32 @@ def test_catalogue_csv_and_location_json(spark, scratch):
                                     {"Code": "st.a", "Naam": "A", "Lat": 52.0}]}, f)
     locs = config.read_location_catalogue(spark, json_path).collect()
     assert [(r.pos, r.lon) for r in locs] == [(0, 5.2), (1, None)]
+
+
+def test_a_stopped_fetch_goes_on_where_it_was(spark, scratch):
+    log, asked = os.path.join(scratch, "log"), os.path.join(scratch, "asked")
+    os.makedirs(asked)
+    listed = spark.createDataFrame([(f"st.{n}",) for n in range(6)], "code string")
+    planned = request_bodies(plan_requests(listed, "2024-01-01 00:00:00", "2024-06-30 23:59:59"))
+
+    def service(fails: str, stops: str):  # made up for the test: counts its calls, fails for one station, dies at another
+        def send(text):
+            code = json.loads(text)["Locatie"]["Code"]
+            with open(os.path.join(asked, code), "a") as calls:
+                calls.write("x")
+            if code == stops:
+                raise RuntimeError("stopped on purpose")
+            return (500, "<html>", "HTTPError: 500") if code == fails else (200, json.dumps({"station": code}), None)
+        return send
+
+    fetch = lambda transport: fetch_responses(planned, transport=transport, pause_s=0.0, log=log)
+    with pytest.raises(PythonException):
+        fetch(service("st.1", "st.4"))
+    got = fetch(service("st.1", ""))
+    for _ in range(2):  # reading the result again asks for nothing
+        answers = {r.station_code: (r.http_status, r.error, r.body) for r in got.collect()}
+    assert answers == {f"st.{n}": (200, None, json.dumps({"station": f"st.{n}"})) if n != 1 else (500, "HTTPError: 500", "<html>")
+                       for n in range(6)}
+    calls = {code: os.path.getsize(os.path.join(asked, code)) for code in os.listdir(asked)}
+    assert all(calls[f"st.{n}"] == 1 for n in (0, 2, 3, 5)) and calls["st.4"] >= 2
+    assert fetch(service("", "")).where("http_status = 200").count() == 6
