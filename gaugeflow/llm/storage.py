@@ -50,7 +50,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterato
 def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows of ``df``, or all if it has fewer; the same rows each time, by a hash of their key."""
     share = most / max(1, df.count())
-    return df if share >= 1 else df.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df if share >= 1 else df.filter(F.pmod(F.xxhash64(key), F.lit(2**52)) / float(2**52) < share)
 
 
 def bounded_sample_of_each(df: DataFrame, group: str, key: str, most: int) -> DataFrame:
