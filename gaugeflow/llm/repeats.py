@@ -12,6 +12,7 @@ summed up to the least document that holds it, and only that one is told; what a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -94,65 +95,51 @@ def map_rows(rows: DataFrame, function: Callable[..., tuple | None], schema: str
     return rows.mapInArrow(run, schema)
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Maximal passages that documents repeat: ``doc_id, text_hash, repeats`` (start and length in words).
+def remove_repeats(docs: DataFrame, length: int = LENGTH, form: Callable[[bytes], str] = bytes.decode) -> DataFrame:
+    """``doc_id, n_words, repeats, kept`` of every row: maximal repeated passages (start and length in words) and the rest.
 
     A word is repeated if any ``length`` consecutive words around it also stand in a document with a lesser
-    ``doc_id``.  Documents without repeats are left out, and so are those without text or ``doc_id``, which
-    nothing else repeats either.  Rows with the same ``doc_id`` count as one document, told apart by ``text_hash``.
+    ``doc_id``.  ``form`` makes ``kept`` of the other words, joined by single spaces; unless a digest or the
+    like will do, it is their text.  Null texts have no words.  Rows without ``doc_id`` are left whole and make nothing a
+    repeat; rows that share one count as one document.  Other columns are left out.
     """
-    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def seeds(doc_id: int, text: str) -> tuple:
         return doc_id, np.unique(passages(text, length)[0])
 
-    def around_shared_seeds(doc_id: int, text_hash: int, text: str, own_seeds: np.ndarray) -> tuple | None:
-        seeds, hashes = passages(text, length)
-        shared = np.flatnonzero(~np.isin(seeds, own_seeds))
-        return (doc_id, text_hash, shared.astype(np.int32), hashes[shared]) if len(shared) else None
-
-    def joined_repeats(doc_id: int, text_hash: int, starts: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> tuple | None:
-        starts = starts[~np.isin(hashes, first)]
-        if not len(starts):
-            return None
-        breaks = np.flatnonzero(np.diff(starts) > length) + 1
-        return doc_id, text_hash, [{"start": int(part[0]), "length": int(part[-1] - part[0]) + length}
-                                   for part in np.split(starts, breaks)]
+    def around_shared_seeds(doc_id: int | None, text: str, own_seeds: np.ndarray) -> tuple:
+        found, hashes = passages(text, length)
+        shared = np.flatnonzero(~np.isin(found, own_seeds)) if doc_id is not None else []
+        words = text.encode().split()
+        if not len(shared):
+            return doc_id, len(words), None, [], [], form(b" ".join(words))
+        return doc_id, len(words), text, shared.astype(np.int32), hashes[shared], None
+
+    def cut(doc_id: int, n_words: int, text: str, starts: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> tuple:
+        starts, words = starts[~np.isin(hashes, first)], text.encode().split()
+        parts = np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1) if len(starts) else []
+        repeats = [{"start": int(part[0]), "length": int(part[-1] - part[0]) + length} for part in parts]
+        for repeat in reversed(repeats):
+            del words[repeat["start"]:repeat["start"] + repeat["length"]]
+        return doc_id, n_words, repeats, form(b" ".join(words))
 
-    seeded = map_rows(texts.select("doc_id", "text"), seeds, "doc_id long, seeds array<long>")
+    seeded = map_rows(texts.filter("doc_id IS NOT NULL"), seeds, "doc_id long, seeds array<long>")
     own = (seeded.select("doc_id", F.explode("seeds").alias("seed")).groupBy("seed")
            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).filter("doc_id = last")
            .groupBy("doc_id").agg(F.collect_list("seed").alias("own_seeds")))
-    candidates = stored(map_rows(texts.join(own, "doc_id", "left"), around_shared_seeds,
-                                 "doc_id long, text_hash long, starts array<int>, hashes array<long>"), "passages")
-    first = (candidates.select("doc_id", F.explode("hashes").alias("passage")).groupBy("passage")
+    read = stored(map_rows(texts.join(own, "doc_id", "left"), around_shared_seeds,
+                           "doc_id long, n_words long, text string, starts array<int>, hashes array<long>, kept string"), "passages")
+    unsure = read.filter("text IS NOT NULL").drop("kept")
+    first = (unsure.select("doc_id", F.explode("hashes").alias("passage")).groupBy("passage")
              .agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("passage").alias("first")))
-    found = map_rows(candidates.join(first, "doc_id", "left"), joined_repeats,
-                     "doc_id long, text_hash long, repeats array<struct<start: int, length: int>>")
-    return found.dropDuplicates(["doc_id", "text_hash"])
-
-
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_words, repeats, kept`` of every row: ``kept`` holds the other words, joined by single spaces.
-
-    Null texts have no words.  Repeated rows stay; other columns are left out.
-    """
-    def cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> tuple:
-        words = text.encode().split()
-        count = len(words)
-        for repeat in reversed(repeats or []):
-            del words[repeat["start"]:repeat["start"] + repeat["length"]]
-        return doc_id, count, repeats or [], b" ".join(words).decode()
-
-    found = stored(find_repeats(docs, length), "repeats")
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"))
-    return map_rows(rows.join(found, ["doc_id", "text_hash"], "left").select("doc_id", "text", "repeats"), cut,
-                    "doc_id long, n_words long, repeats array<struct<start: int, length: int>>, kept string")
+    schema = "doc_id long, n_words long, repeats array<struct<start: int, length: int>>, kept string"
+    whole = read.filter("text IS NULL").select("doc_id", "n_words", F.array().cast("array<struct<start: int, length: int>>").alias("repeats"), "kept")
+    return map_rows(unsure.join(first, "doc_id", "left"), cut, schema).unionAll(whole)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document an earlier one holds, and a digest of the rest."""
-    kept = remove_repeats(table(spark, sf_dir, "documents"))
+    kept = remove_repeats(table(spark, sf_dir, "documents"), form=lambda words: sha256(words).hexdigest())
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, repeat: total + repeat["length"])
-    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.col("kept").alias("kept_sha256"))
