@@ -114,10 +114,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, form: Callable[[bytes]
         words = text.encode().split()
         if not len(shared):
             return doc_id, len(words), None, [], [], form(b" ".join(words))
-        return doc_id, len(words), text, shared.astype(np.int32), hashes[shared], None
+        return doc_id, len(words), text, np.diff(shared, prepend=0).astype(np.int32), hashes[shared], None
 
-    def cut(doc_id: int, n_words: int, text: str, starts: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> tuple:
-        starts, words = starts[~np.isin(hashes, first)], text.encode().split()
+    def cut(doc_id: int, n_words: int, text: str, gaps: np.ndarray, first: np.ndarray) -> tuple:
+        starts, words = np.cumsum(gaps), text.encode().split()
+        starts = starts[~np.isin(passages(text, length)[1][starts], first)]
         parts = np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1) if len(starts) else []
         repeats = [{"start": int(part[0]), "length": int(part[-1] - part[0]) + length} for part in parts]
         for repeat in reversed(repeats):
@@ -129,13 +130,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, form: Callable[[bytes]
            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).filter("doc_id = last")
            .groupBy("doc_id").agg(F.collect_list("seed").alias("own_seeds")))
     read = stored(map_rows(texts.join(own, "doc_id", "left"), around_shared_seeds,
-                           "doc_id long, n_words long, text string, starts array<int>, hashes array<long>, kept string"), "passages")
+                           "doc_id long, n_words long, text string, gaps array<int>, hashes array<long>, kept string"), "passages")
     unsure = read.filter("text IS NOT NULL").drop("kept")
     first = (unsure.select("doc_id", F.explode("hashes").alias("passage")).groupBy("passage")
              .agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("passage").alias("first")))
     schema = "doc_id long, n_words long, repeats array<struct<start: int, length: int>>, kept string"
     whole = read.filter("text IS NULL").select("doc_id", "n_words", F.array().cast("array<struct<start: int, length: int>>").alias("repeats"), "kept")
-    return map_rows(unsure.join(first, "doc_id", "left"), cut, schema).unionAll(whole)
+    return map_rows(unsure.drop("hashes").join(first, "doc_id", "left"), cut, schema).unionAll(whole)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
