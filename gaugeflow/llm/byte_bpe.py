@@ -7,7 +7,6 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
 
 from gaugeflow.llm.chunks import KnownWords
 
@@ -42,7 +41,9 @@ def load_encoder(tokenizer: str) -> KnownWords:
     length[[*special.values()]] = [len(token.encode()) for token in special]
 
     @lru_cache(maxsize=1)
-    def slower_encoder() -> Tokenizer:
+    def slower_encoder():
+        from tokenizers import Tokenizer  # takes memory that few workers need
+
         return Tokenizer.from_str(tokenizer)
 
     def encode_text(text: str) -> bytes:

@@ -34,7 +34,7 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``most`` bytes of text each, but one row at least."""
     start = size = 0
     for end, value in enumerate(batch.column(column)):
