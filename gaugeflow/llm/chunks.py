@@ -28,8 +28,7 @@ class KnownWords:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text."""
         if len(self.ids) > self.most or self.letters > 10 * self.most:
-            self.ids.clear()
-            self.letters = 0
+            self.forget()
         split = [text.split(" ") for text in texts]
         new = list({word for words in split for word in words[1:]}.difference(self.ids))
         # Next to other white space, a space belongs to a longer run, which only the whole text shows.
@@ -39,6 +38,11 @@ class KnownWords:
         self.ids.update(zip(plain, self.encode_words(plain), strict=True))
         return [self._joined(text, words) for text, words in zip(texts, split, strict=True)]
 
+    def forget(self) -> None:
+        """Frees the memory of known words."""
+        self.ids.clear()
+        self.letters = 0
+
     def _joined(self, text: str, words: list[str]) -> bytes:
         first = words[0]
         known = list(map(self.ids.__getitem__, words[1:]))

@@ -88,6 +88,7 @@ def signatures(docs: DataFrame, bands: int, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
                 names=["doc_id", "grams", "bands"])
+        _HASHES.clear()  # the worker may go on with other stages
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, grams binary, bands array<long>")
 

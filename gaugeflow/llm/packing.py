@@ -90,6 +90,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id:
                 rows += [(doc_id, at // 4, len(ids[at:at + 4 * window]) // 4, len(ids) // 4, ids[at:at + 4 * window])
                          for at in range(0, len(ids), 4 * window)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+        encoder.forget()  # the worker may go on with other stages
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, PIECES)
 
