@@ -164,3 +164,24 @@ def level_forecast_model(fact: DataFrame, dim_station: DataFrame, horizon_hours:
 
 FORECAST_SCORE_SCHEMA = ("code string, horizon_hours int, test_rows bigint, rmse_cm double, mae_cm double, "
                          "persistence_rmse_cm double, skill double")
+
+
+def discharge_series(readings: DataFrame, least_pairs: int = 100) -> DataFrame:
+    """Each reading's discharge: measured, else derived from the level by the gauge's own rating curve.
+
+    The curve is the least-squares line between the logarithms of level and discharge, over all readings that have
+    both above zero.  A gauge with fewer than ``least_pairs`` of them, or with one level only, has none.  Estimates
+    beyond the levels that the curve was fitted to are marked ``extrapolated``.  All gauges are fitted in one aggregation.
+    """
+    level, flow = F.col("level_cm").cast("double"), F.col("discharge_m3s").cast("double")
+    pairs = readings.where((F.col("level_cm") > 0) & (F.col("discharge_m3s") > 0))
+    curves = pairs.groupBy("gauge_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.min("level_cm").alias("lowest"), F.max("level_cm").alias("highest"),
+        F.regr_slope(F.ln(flow), F.ln(level)).alias("slope"), F.regr_intercept(F.ln(flow), F.ln(level)).alias("intercept"))
+    curves = curves.where((F.col("pairs") >= least_pairs) & (F.col("lowest") < F.col("highest")))
+    derived = F.col("slope").isNotNull() & (F.col("level_cm") > 0)
+    source = (F.when(F.col("discharge_m3s").isNotNull(), "measured").when(~F.coalesce(derived, F.lit(False)), "missing")
+              .when(F.col("level_cm").between(F.col("lowest"), F.col("highest")), "estimated").otherwise("extrapolated"))
+    estimate = F.when(derived, F.exp(F.col("intercept") + F.col("slope") * F.ln(level)))
+    return readings.join(curves, "gauge_id", "left").select(
+        "gauge_id", "measured_at", F.coalesce(flow, estimate).alias("flow_m3s"), source.alias("source"))

@@ -379,3 +379,25 @@ def level_forecast_model(spark: SparkSession, base: str) -> DataFrame:
     from gaugeflow.operators import hydrology
 
     return hydrology.level_forecast_model(*_tables(spark, base, "fact_readings", "dim_station"))
+
+
+def discharge_series(spark: SparkSession, base: str) -> DataFrame:
+    """The discharge of every gauge reading, completed by rating curves."""
+    from gaugeflow.operators import hydrology
+
+    return hydrology.discharge_series(*_tables(spark, base, "gauge_readings"))
+
+
+#: Completed discharge series, restated for DuckDB.
+DISCHARGE_SERIES_SQL = """
+WITH p AS (SELECT gauge_id, level_cm, ln(CAST(level_cm AS DOUBLE)) AS x, ln(CAST(discharge_m3s AS DOUBLE)) AS y
+           FROM gauge_readings WHERE level_cm > 0 AND discharge_m3s > 0),
+c AS (SELECT gauge_id, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, min(level_cm) AS lo, max(level_cm) AS hi
+      FROM p GROUP BY gauge_id HAVING count(*) >= 100 AND min(level_cm) < max(level_cm))
+SELECT gauge_id, measured_at,
+       CASE WHEN discharge_m3s IS NOT NULL THEN CAST(discharge_m3s AS DOUBLE)
+            WHEN level_cm > 0 THEN exp(a + b * ln(CAST(level_cm AS DOUBLE))) END AS flow_m3s,
+       CASE WHEN discharge_m3s IS NOT NULL THEN 'measured' WHEN b IS NULL OR level_cm IS NULL OR level_cm <= 0 THEN 'missing'
+            WHEN level_cm BETWEEN lo AND hi THEN 'estimated' ELSE 'extrapolated' END AS source
+FROM gauge_readings LEFT JOIN c USING (gauge_id)
+"""

@@ -76,3 +76,10 @@ def test_trailing_window_includes_both_ends(spark):
                          (1, "2024-05-08 00:10", 4)])
     kept = series.trailing_window(rows, "2024-05-08 00:00:00", 5)
     assert sorted(int(r["value_cm"]) for r in kept.collect()) == [2, 3]
+
+
+def test_station_names_with_spaces_accents_and_signs_come_from_the_file_name(spark, scratch):
+    for name in ("sint pieter", "curaçao+1", "a%20b"):
+        with open(os.path.join(scratch, f"{name}_3y.csv"), "w") as out:
+            out.write("timestamp,value_cm,proces_type,hoedanigheid,quality_code,status\n2024-01-01T00:00:00Z,7,meting,NAP,00,ok\n")
+    assert {r["station_code"] for r in read_landed_readings(spark, scratch).collect()} == {"sint pieter", "curaçao+1", "a%20b"}
