@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.places import nearest_places
 from gaugeflow.operators.ranking import rank_within
+from gaugeflow.operators.reports import DISCHARGE, LEVEL
 
 #: Years whose last reading marks a catalogue entry as recent.
 RECENT_YEARS = ("2025", "2026")
@@ -93,3 +95,19 @@ def catalogue_changes(before: DataFrame, now: DataFrame, silence_days: int = 30)
     return (series(before, "before").join(series(now, "now"), ["CODE", "GROOTHEIDCODE"], "full")
             .select("CODE", "GROOTHEIDCODE", F.coalesce("name_now", "name_before").alias("NAAM"), change.alias("change"), "last_before", "last_now")
             .where(F.col("change").isNotNull()))
+
+
+def station_candidates(catalogue: DataFrame, positions: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """Level gauges of the catalogue that still report but are no station yet, with the nearest station to each.
+
+    Codes are compared exactly.  A candidate without coordinates has no nearest station.
+    """
+    quantity = F.col("GROOTHEIDCODE")
+    recent = catalogue.where(recent_flag(F.col("TIJDSTIP_LAATSTE_METING")) & quantity.isin(LEVEL, DISCHARGE))
+    live = recent.groupBy(F.col("CODE").alias("code")).agg(
+        F.max(F.when(quantity == LEVEL, F.col("TIJDSTIP_LAATSTE_METING"))).alias("last_time"),
+        F.bool_or(quantity == DISCHARGE).alias("has_discharge")).where(F.col("last_time").isNotNull())
+    lacking = (live.join(dim_station.select("code"), "code", "left_anti")
+               .join(positions.select("code", "lat", "lon"), "code", "left").checkpoint())
+    stations = dim_station.select("code", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"))
+    return lacking.join(nearest_places(lacking, stations), "code", "left")

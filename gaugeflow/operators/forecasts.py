@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.reports import LEVEL, select_series
 
 
+#: Limits that a flood passes one after the other, lowest first.
+ALERT_LIMITS = ("licht_verhoogd", "verhoogd", "hoogwater", "extreem_hoogwater")
+
+
 def observed_levels(fact: DataFrame) -> DataFrame:
     """Observed water levels that have a value: station_id, measured_at, value_cm."""
     return (select_series(fact, LEVEL).where(F.col("value_cm").isNotNull())
@@ -88,3 +92,28 @@ def flood_warning_time(runs: DataFrame, fact: DataFrame, dim_station: DataFrame,
     ahead = (F.unix_micros("first_above") - F.unix_micros("warned_at")) / F.lit(3600e6)
     return spells.join(warnings, ["station_id", "spell_start"], "left").select(
         "code", "spell_start", "spell_end", "first_above", "peak_cm", "warned_at", ahead.alias("warning_hours"))
+
+
+def flood_outlook(runs: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """What the latest forecast run of each station says about its limits, and since when runs have warned.
+
+    ``warned_since`` is the issue time of the first run in the unbroken series of warning runs that ends with the latest.
+    Forecasts are first reduced to one row per run, so the window per station orders some four rows a day.
+    """
+    limits = dim_station.select("station_id", "code", *ALERT_LIMITS)
+    value, limit = F.col("value_cm"), F.col("licht_verhoogd")
+    per_run = (runs.where(F.col("valid_at") >= F.col("issued_at")).join(limits.select("station_id", "licht_verhoogd"), "station_id")
+               .groupBy("station_id", "issued_at").agg(
+                   F.min(F.when(value.isNotNull(), F.struct((-value).alias("depth"), "valid_at"))).alias("peak"),
+                   F.min(F.when(value > limit, F.col("valid_at"))).alias("above_from")))
+    station = Window.partitionBy("station_id")
+    calm = F.max(F.when(F.col("above_from").isNull(), F.col("issued_at"))).over(station)
+    latest = (per_run.withColumn("calm_at", calm).groupBy("station_id").agg(
+        F.max(F.struct("issued_at", "peak", "above_from")).alias("run"),
+        F.min(F.when(F.col("calm_at").isNull() | (F.col("issued_at") > F.col("calm_at")), F.col("issued_at"))).alias("warned_since")))
+    peak_cm = (-F.col("run.peak.depth")).cast("decimal(18,6)")
+    passed = [F.when(F.col("peak_cm") > F.col(name), name) for name in reversed(ALERT_LIMITS)]
+    level = F.when(F.col("peak_cm").isNotNull(), F.coalesce(*passed, F.lit("normaal")))
+    return latest.join(limits, "station_id").withColumn("peak_cm", peak_cm).select(
+        "code", "run.issued_at", "peak_cm", F.col("run.peak.valid_at").alias("peak_at"), "run.above_from",
+        level.alias("alert_level"), "warned_since")

@@ -6,12 +6,15 @@ stations times hours of the period whatever the reading volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.reports import LEVEL, select_series
+from gaugeflow.operators.series import padded_blocks
 
 #: Largest travel time considered between neighbouring gauges, in hours.
 MAX_LAG_HOURS = 48
@@ -185,3 +188,44 @@ def discharge_series(readings: DataFrame, least_pairs: int = 100) -> DataFrame:
     estimate = F.when(derived, F.exp(F.col("intercept") + F.col("slope") * F.ln(level)))
     return readings.join(curves, "gauge_id", "left").select(
         "gauge_id", "measured_at", F.coalesce(flow, estimate).alias("flow_m3s"), source.alias("source"))
+
+
+def flood_peaks(readings: DataFrame, min_rise: float = 50) -> DataFrame:
+    """Levels that no other exceeds within 48 hours and that rose by ``min_rise`` cm or more: ``gauge_id, peak_at, peak_cm, rise_cm``.
+
+    The rise counts from the lowest level of the 48 hours before.  Of equal levels within 48 hours the first is the peak.
+    """
+    reach = dt.timedelta(hours=48)
+    levels = readings.where(F.col("level_cm").isNotNull()).select("gauge_id", "measured_at", "level_cm")
+    blocks = padded_blocks(levels, "measured_at", dt.timedelta(days=60), reach)
+    order, micros = Window.partitionBy("gauge_id", "block").orderBy("at"), reach // dt.timedelta(microseconds=1)
+    before, after = order.rangeBetween(-micros, -1), order.rangeBetween(1, micros)
+    marked = blocks.select(
+        "gauge_id", F.col("measured_at").alias("peak_at"), F.col("level_cm").alias("peak_cm"), "own",
+        (F.col("level_cm") - F.min("level_cm").over(before)).cast("decimal(18,6)").alias("rise_cm"),
+        F.max("level_cm").over(before).alias("highest_before"), F.max("level_cm").over(after).alias("highest_after"))
+    highest = (F.col("highest_before") < F.col("peak_cm")) & (F.coalesce("highest_after", "peak_cm") <= F.col("peak_cm"))
+    return marked.where(F.col("own") & highest & (F.col("rise_cm") >= min_rise)).select("gauge_id", "peak_at", "peak_cm", "rise_cm")
+
+
+def flood_waves(readings: DataFrame, gauges: DataFrame, min_rise: float = 50) -> DataFrame:
+    """Each flood peak with the first one at the next gauge downstream in the 96 hours from it, if any.
+
+    Peaks meet through spans of 96 hours: the next one lies in the same span or in the one after it.
+    """
+    span = 96 * 3600
+    peaks = flood_peaks(readings, min_rise)
+    number = F.floor(F.unix_seconds("peak_at") / span)
+    ways = gauges.where(F.col("downstream_id").isNotNull()).select("gauge_id", "downstream_id", "distance_km")
+    here = peaks.join(ways, "gauge_id")
+    below = peaks.select(F.col("gauge_id").alias("downstream_id"), number.alias("span"), F.col("peak_at").alias("next_peak_at"),
+                         F.col("rise_cm").alias("next_rise_cm"))
+    asked = here.select("gauge_id", "downstream_id", "peak_at", F.explode(F.array(number, number + 1)).alias("span"))
+    ahead = F.unix_micros("next_peak_at") - F.unix_micros("peak_at")
+    following = (asked.join(below, ["downstream_id", "span"]).where(ahead.between(0, span * 1_000_000))
+                 .groupBy("gauge_id", "peak_at").agg(F.min(F.struct("next_peak_at", "next_rise_cm")).alias("next")))
+    hours = (F.unix_micros("next_peak_at") - F.unix_micros("peak_at")) / 3.6e9
+    return (here.join(following, ["gauge_id", "peak_at"], "left")
+            .select("gauge_id", "peak_at", "peak_cm", "rise_cm", "next.next_peak_at", "next.next_rise_cm", "distance_km")
+            .withColumn("travel_hours", hours).withColumn("speed_kmh", F.try_divide("distance_km", "travel_hours"))
+            .drop("distance_km"))

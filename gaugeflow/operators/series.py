@@ -54,6 +54,74 @@ def reading_gaps(fact: DataFrame, step_minutes: int = STEP_MINUTES) -> DataFrame
                   .select("station_id", "grootheid", "gap_start", "gap_end", steps.cast("bigint").alias("missing_slots")))
 
 
+def padded_blocks(rows: DataFrame, time: str, length: dt.timedelta, margin: dt.timedelta) -> DataFrame:
+    """Rows dealt over blocks of time, each with copies of the rows up to ``margin`` outside it.
+
+    Adds ``at`` (the time in microseconds), ``block`` (where the block starts) and ``own`` (false for copies).  Windows
+    that look no further than ``margin`` can so run per block, and no task has to order the whole series of a busy key.
+    """
+    micro = dt.timedelta(microseconds=1)
+    size, reach = F.lit(length // micro), F.lit(margin // micro)
+
+    def start(moment):
+        return moment - F.pmod(moment, size)
+
+    at = F.col("at")
+    return (rows.withColumn("at", F.unix_micros(time))
+                .withColumn("block", F.explode(F.sequence(start(at - reach), start(at + reach), size)))
+                .withColumn("own", F.col("block") == start(at)))
+
+
+def marked_spikes(fact: DataFrame, jump: float = 50) -> DataFrame:
+    """Observed levels at full ten minutes per station and day (``block``), with ``spike`` for sensor errors.
+
+    A spike lies more than ``jump`` cm above, or more than that below, both the reading before and the one after it,
+    each at most an hour away.
+    """
+    hour = 3_600_000_000
+    levels = (select_series(fact, LEVEL).where(F.col("value_cm").isNotNull())
+              .where(F.pmod(F.unix_micros("measured_at"), F.lit(STEP_MINUTES * 60_000_000)) == 0)
+              .select("station_id", "measured_at", "value_cm"))
+    blocks = padded_blocks(levels, "measured_at", dt.timedelta(days=1), dt.timedelta(hours=1))
+    order = Window.partitionBy("station_id", "block").orderBy("at")
+    at, value = F.col("at"), F.col("value_cm")
+    before, after = value - F.lag(value).over(order), value - F.lead(value).over(order)
+    near = (at - F.lag(at).over(order) <= hour) & (F.lead(at).over(order) - at <= hour)
+    spike = near & (((before > jump) & (after > jump)) | ((before < -jump) & (after < -jump)))
+    return (blocks.withColumn("spike", F.coalesce(spike, F.lit(False))).where("own")
+                  .select("station_id", "block", "at", F.col("value_cm").cast("double").alias("level"), "spike"))
+
+
+def spikes_per_station(marked: DataFrame) -> DataFrame:
+    """How many readings of each station are spikes, of how many; stations without spikes included."""
+    return marked.groupBy("station_id").agg(F.count(F.lit(1)).alias("readings"), F.count_if("spike").alias("spikes"))
+
+
+def regular_levels(marked: DataFrame, reach: dt.timedelta = dt.timedelta(hours=3)) -> DataFrame:
+    """A ten-minute series per station without its spikes, from the first to the last remaining reading.
+
+    Steps between readings at most ``reach`` apart lie on the line between them (``filled``); the others have no level
+    (``missing``).  Every reading brings the steps up to the next one.  That one is found within the day, or for the
+    day's last reading from a summary with one row per day.
+    """
+    step = STEP_MINUTES * 60_000_000
+    kept = marked.where(~F.col("spike")).select("station_id", "block", F.struct("at", "level").alias("here"))
+    in_day = Window.partitionBy("station_id", "block").orderBy("here.at")
+    within = kept.select("station_id", "here", F.lead("here").over(in_day).alias("then")).where("then IS NOT NULL")
+    days = kept.groupBy("station_id", "block").agg(F.min("here").alias("first"), F.max("here").alias("here"))
+    by_day = Window.partitionBy("station_id").orderBy("block")
+    across = days.select("station_id", "here", F.lead("first").over(by_day).alias("then"))
+    gap = F.coalesce(F.col("then.at") - F.col("here.at"), F.lit(step))
+    steps = within.unionByName(across).withColumn("gap", gap).withColumn(
+        "past", F.explode(F.sequence(F.lit(0).cast("long"), F.col("gap") - step, F.lit(step).cast("long"))))
+    line = F.col("here.level") + (F.col("then.level") - F.col("here.level")) * F.col("past") / F.col("gap")
+    short = F.col("gap") <= reach // dt.timedelta(microseconds=1)
+    return steps.select(
+        "station_id", F.timestamp_micros(F.col("here.at") + F.col("past")).alias("measured_at"),
+        F.when(F.col("past") == 0, F.col("here.level")).when(short, line).alias("level_cm"),
+        F.when(F.col("past") == 0, "observed").when(short, "filled").otherwise("missing").alias("source"))
+
+
 def missing_days(fact: DataFrame) -> DataFrame:
     """Days inside each station's observed level span without any observed level row."""
     present = daily_rollup(select_series(fact, LEVEL)).select("station_id", "day")

@@ -54,6 +54,12 @@ def catalogue_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_entries(_catalogue(spark, base))
 
 
+def station_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Live level gauges of the national catalogue that the network lacks, with the nearest station to each."""
+    catalogue = _catalogue(spark, base)
+    return cat.station_candidates(catalogue, read_table(spark, base, "catalogue_positions"), read_table(spark, base, "dim_station"))
+
+
 def catalogue_refresh(spark: SparkSession, url: str, warehouse: str) -> DataFrame:
     """Download the series catalogue (CSV) and store it as the warehouse's new version; returns what changed.
 
@@ -116,3 +122,19 @@ SELECT 'ALL' AS grootheid, count(*) AS entries FROM series_catalogue
 UNION ALL SELECT 'WATHTE', count(*) FILTER (WHERE GROOTHEIDCODE = 'WATHTE') FROM series_catalogue
 UNION ALL SELECT 'Q', count(*) FILTER (WHERE GROOTHEIDCODE = 'Q') FROM series_catalogue
 """
+
+#: Live gauges that the network lacks, restated for DuckDB by comparing all pairs.
+STATION_CANDIDATES_SQL = """
+WITH r AS (SELECT * FROM series_catalogue WHERE TIJDSTIP_LAATSTE_METING LIKE '2025%' OR TIJDSTIP_LAATSTE_METING LIKE '2026%'),
+c AS (SELECT CODE AS code, max(TIJDSTIP_LAATSTE_METING) AS last_time,
+             CODE IN (SELECT CODE FROM r WHERE GROOTHEIDCODE = 'Q') AS has_discharge
+      FROM r WHERE GROOTHEIDCODE = 'WATHTE' AND CODE NOT IN (SELECT code FROM dim_station) GROUP BY ALL),
+p AS (SELECT c.*, lat, lon FROM c LEFT JOIN catalogue_positions USING (code)),
+d AS (SELECT p.code, s.code AS nearest_code,
+             2 * 6371 * asin(sqrt(pow(sin(radians(s.lat - p.lat) / 2), 2)
+                                  + cos(radians(p.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - p.lon) / 2), 2))) AS km
+      FROM p JOIN dim_station s ON s.lat IS NOT NULL AND s.lon IS NOT NULL AND p.lat IS NOT NULL AND p.lon IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY km, nearest_code) AS rank FROM d)
+SELECT p.code, last_time, has_discharge, lat, lon, nearest_code, km AS distance_km
+FROM p LEFT JOIN n ON n.code = p.code AND rank = 1
+"""

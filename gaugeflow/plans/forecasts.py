@@ -24,6 +24,12 @@ def flood_warning_time(spark: SparkSession, base: str) -> DataFrame:
     return forecasts.flood_warning_time(*_tables(spark, base))
 
 
+def flood_outlook(spark: SparkSession, base: str) -> DataFrame:
+    """Whether, when and how far each station's level will rise above its limits, by its latest forecast."""
+    use_utc(spark)
+    return forecasts.flood_outlook(read_table(spark, base, "forecast_runs"), read_table(spark, base, "dim_station"))
+
+
 _OBSERVED = """
 SELECT station_id, measured_at, value_cm FROM fact_readings
 WHERE proces_type = 'meting' AND grootheid = 'WATHTE' AND value_cm IS NOT NULL
@@ -60,3 +66,22 @@ FROM s LEFT JOIN forecast_runs r ON r.station_id = s.station_id AND r.value_cm >
   AND CAST(timezone('UTC', r.valid_at) AS DATE) BETWEEN s.spell_start AND s.spell_end
 GROUP BY ALL
 """
+
+#: The latest forecast of each station against its limits, restated for DuckDB.
+FLOOD_OUTLOOK_SQL = """
+WITH f AS (SELECT * FROM forecast_runs JOIN dim_station USING (station_id) WHERE valid_at >= issued_at),
+r AS (SELECT station_id, issued_at, coalesce(bool_or(value_cm > licht_verhoogd), false) AS warns FROM f GROUP BY ALL),
+l AS (SELECT station_id, max(issued_at) AS issued_at FROM r GROUP BY ALL),
+s AS (SELECT station_id, min(issued_at) AS warned_since FROM r
+      WHERE NOT EXISTS (SELECT 1 FROM r AS later WHERE later.station_id = r.station_id AND later.issued_at >= r.issued_at
+                        AND NOT later.warns) GROUP BY ALL),
+p AS (SELECT station_id, code, issued_at, max(value_cm) AS peak_cm, min(valid_at) FILTER (value_cm > licht_verhoogd) AS above_from
+      FROM f JOIN l USING (station_id, issued_at) GROUP BY ALL)
+SELECT p.code, p.issued_at, peak_cm,
+       (SELECT min(valid_at) FROM f WHERE f.station_id = p.station_id AND f.issued_at = p.issued_at AND value_cm = peak_cm) AS peak_at,
+       above_from,
+       CASE WHEN peak_cm IS NULL THEN NULL WHEN peak_cm > extreem_hoogwater THEN 'extreem_hoogwater'
+            WHEN peak_cm > hoogwater THEN 'hoogwater' WHEN peak_cm > verhoogd THEN 'verhoogd'
+            WHEN peak_cm > licht_verhoogd THEN 'licht_verhoogd' ELSE 'normaal' END AS alert_level, warned_since
+FROM p JOIN dim_station USING (station_id) LEFT JOIN s USING (station_id)
+"""

@@ -10,7 +10,8 @@ import pytest
 from gaugeflow.session import build_session
 
 TABLES = ("readings_raw", "fact_readings", "dim_station", "station_list", "station_limits", "alarm_levels",
-          "series_catalogue", "locations", "api_responses", "forecast_runs", "gauge_readings")
+          "series_catalogue", "locations", "api_responses", "forecast_runs", "gauge_readings",
+          "river_gauges", "catalogue_positions")
 
 
 @pytest.fixture(scope="session")
