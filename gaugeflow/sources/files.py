@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,15 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found.getPath().getName() for found in system.listStatus(location)) if system.exists(location) else []
 
 
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file in one step, in place of the target if there is one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, location = _opened(spark, target)
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(hadoop.Path(source), location, how)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small text file's content."""
     system, location = _opened(spark, path)
@@ -29,6 +39,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str):
+    """A name for a new folder in ``parent`` that readers skip; what is left in it at the end is removed."""
+    path = f"{parent}/_draft-{uuid.uuid4().hex}"
+    system, location = _opened(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def create(spark: SparkSession, path: str, fill) -> bool:
     """Make a file that appears with its whole content; False, and no change, if it exists already.
 
