@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeflow.operators import hydrology, series
+from gaugeflow.operators import hydrology, series, upstream
 from gaugeflow.session import run_folder, use_utc
 from gaugeflow.sources.warehouse import read_table
 
@@ -25,6 +26,26 @@ def flood_waves(spark: SparkSession, base: str) -> DataFrame:
     return hydrology.flood_waves(read_table(spark, base, "gauge_readings"), read_table(spark, base, "river_gauges"))
 
 
+def upstream_forecast(spark: SparkSession, base: str, lead_hours: int = 24, folder: str | None = None) -> DataFrame:
+    """Levels forecast from the gauges upstream, for the last fifth of each gauge's time, beside what was observed.
+
+    ``folder`` gets the learned ``models``, which ``upstream.forecast_levels`` can use again, and the forecast from each
+    gauge's newest level (``newest``).
+    """
+    use_utc(spark)
+    work = run_folder(spark, "upstream_forecast")
+    folder = folder or work
+    upstream.upstream_features(read_table(spark, base, "gauge_readings"), read_table(spark, base, "river_gauges"),
+                               lead_hours).write.parquet(os.path.join(work, "features"))
+    features = spark.read.parquet(os.path.join(work, "features"))
+    upstream.learn_changes(features).write.mode("overwrite").parquet(os.path.join(folder, "models"))
+    models = spark.read.parquet(os.path.join(folder, "models"))
+    newest = features.groupBy("gauge_id").agg(F.max("at").alias("at"))
+    (upstream.forecast_levels(features.join(newest, ["gauge_id", "at"]), models, lead_hours).drop("observed_cm")
+     .write.mode("overwrite").parquet(os.path.join(folder, "newest")))
+    return upstream.forecast_levels(features.where("test AND later_cm IS NOT NULL"), models, lead_hours)
+
+
 #: Regular levels without spikes, restated for DuckDB.
 CLEAN_LEVELS_SQL = """
 WITH o AS (SELECT station_id, measured_at, value_cm, lag(value_cm) OVER w AS v0, lead(value_cm) OVER w AS v1,
@@ -64,3 +85,13 @@ SELECT gauge_id, t AS peak_at, v AS peak_cm, rise AS rise_cm, next_at AS next_pe
        distance_km / nullif((epoch_us(next_at) - epoch_us(t)) / 3600000000, 0) AS speed_kmh
 FROM n WHERE rank = 1
 """
+
+#: What the upstream forecast has to forecast, restated for DuckDB: all its columns but the forecast itself.
+UPSTREAM_FORECAST_TARGETS_SQL = """
+WITH l AS (SELECT gauge_id, measured_at AS t, level_cm FROM gauge_readings WHERE level_cm IS NOT NULL
+             AND gauge_id IN (SELECT downstream_id FROM river_gauges WHERE downstream_id <> gauge_id)),
+s AS (SELECT gauge_id, epoch_us(min(t)) AS lo, epoch_us(max(t)) AS hi FROM l GROUP BY gauge_id)
+SELECT l.gauge_id, l.t AS issued_at, n.t AS valid_at, l.level_cm AS baseline_cm, n.level_cm AS observed_cm
+FROM l JOIN s USING (gauge_id) JOIN l AS n ON n.gauge_id = l.gauge_id AND n.t = l.t + INTERVAL 24 HOUR
+WHERE (epoch_us(l.t) - lo) * 5 >= (hi - lo) * 4
+"""
