@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gaugeflow.operators import quality
-from tests.builders import raw_rows
+from tests.builders import raw_rows, ts
 
 
 def plan(df) -> str:
@@ -20,3 +20,12 @@ def test_first_and_last_times_are_looked_up_for_few_rows(spark):
     assert [tuple(r) for r in counts.collect()] == [("s0", 12, 11, 1, "2024-01-01T00:00:00Z", "2024-01-01T00:11:00Z")]
     text = plan(quality.process_type_counts(readings(spark, 1)))
     assert 0 < text.index("partial_min_by(timestamp") < text.index("BroadcastHashJoin")
+
+
+def test_late_readings_are_found_without_sorting_them(spark):
+    rows = spark.createDataFrame([("a", "WATHTE", "meting", "NAP", "f1", ts("2024-01-01 02:00")),
+                                  ("a", "WATHTE", "meting", "NAP", "f2", ts("2024-01-01 01:00"))],
+                                 "station_code string, grootheid string, proces_type string, hoedanigheid string, "
+                                 "source_file string, measured_at timestamp")
+    assert [tuple(r) for r in quality.late_arrivals(rows).collect()] == [("a", 2, 1, 0.5, 60)]
+    assert "SortMergeJoin" not in plan(quality.late_arrivals(rows))
