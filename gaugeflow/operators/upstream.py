@@ -61,8 +61,12 @@ def upstream_features(readings: DataFrame, gauges: DataFrame, lead_hours: int =
     own = F.col("step") == 0
     sums = [F.coalesce(F.avg(F.when(F.col("step") == step, F.col(f"change_{hours}"))), F.lit(0.0)).alias(f"x_{step}_{hours}")
             for step in range(STEPS_UPSTREAM + 1) for hours in SPANS]
-    together = (known.join(waters_above(gauges), "gauge_id").groupBy(F.col("target_id").alias("gauge_id"), "at").agg(
-        F.max(F.when(own, F.col("level_cm"))).alias("level_cm"), F.max(F.when(own, F.col("later_cm"))).alias("later_cm"), *sums)
+    # Rows of one target and time meet before they are summed up: a row is far smaller than the sums for all steps.
+    flowing = known.join(waters_above(gauges), "gauge_id").select(
+        F.col("target_id").alias("gauge_id"), "at", "step", F.when(own, F.col("level_cm")).alias("level_cm"),
+        F.when(own, F.col("later_cm")).alias("later_cm"), *[f"change_{hours}" for hours in SPANS])
+    together = (flowing.repartition("gauge_id", "at").groupBy("gauge_id", "at").agg(
+        F.max("level_cm").alias("level_cm"), F.max("later_cm").alias("later_cm"), *sums)
         .where(F.col("level_cm").isNotNull()))
     spans = levels.groupBy("gauge_id").agg(F.unix_micros(F.min("measured_at")).alias("first"),
                                            F.unix_micros(F.max("measured_at")).alias("last"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gaugeflow.operators import quality
+from gaugeflow.operators import quality, upstream
 from tests.builders import raw_rows, ts
 
 
@@ -29,3 +29,9 @@ def test_late_readings_are_found_without_sorting_them(spark):
                                  "source_file string, measured_at timestamp")
     assert [tuple(r) for r in quality.late_arrivals(rows).collect()] == [("a", 2, 1, 0.5, 60)]
     assert "SortMergeJoin" not in plan(quality.late_arrivals(rows))
+
+
+def test_changes_upstream_meet_before_they_are_summed_up(spark):
+    levels = spark.createDataFrame([(1, ts("2024-01-01 00:00"), 1.0)], "gauge_id bigint, measured_at timestamp, level_cm double")
+    gauges = spark.createDataFrame([(1, 2), (2, None)], "gauge_id bigint, downstream_id bigint")
+    assert "REPARTITION_BY_COL" in plan(upstream.upstream_features(levels, gauges))
