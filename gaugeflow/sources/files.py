@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from gaugeflow.session import setting
+
 
 def _opened(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as that system knows it."""
@@ -20,13 +23,25 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found.getPath().getName() for found in system.listStatus(location)) if system.exists(location) else []
 
 
-def replace(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file in one step, in place of the target if there is one."""
+def files_in_folders(spark: SparkSession, parent: str) -> list[tuple[str, str]]:
+    """Folder and file name of every file in the folders of ``parent``; Spark lists many folders at once."""
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism)):
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(parent)
+    return sorted(tuple(row["path"].rsplit("/", 2)[1:]) for row in found.select("path").collect())
+
+
+def replace_all(spark: SparkSession, renames: list[tuple[str, str]]) -> None:
+    """Rename files, many at a time, each in one step and in place of its target if there is one."""
+    if not renames:
+        return
     hadoop = spark._jvm.org.apache.hadoop.fs
-    system, location = _opened(spark, target)
+    system, _ = _opened(spark, renames[0][1])
     how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     how[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(hadoop.Path(source), location, how)
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    with ThreadPoolExecutor(16) as pool:
+        for _ in pool.map(lambda pair: context.rename(hadoop.Path(pair[0]), hadoop.Path(pair[1]), how), renames):
+            pass
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from gaugeflow.operators import quality, upstream
+from gaugeflow.sources import files
+from gaugeflow.sources.landing import write_station_csv
 from tests.builders import raw_rows, ts
 
 
@@ -35,3 +37,13 @@ def test_changes_upstream_meet_before_they_are_summed_up(spark):
     levels = spark.createDataFrame([(1, ts("2024-01-01 00:00"), 1.0)], "gauge_id bigint, measured_at timestamp, level_cm double")
     gauges = spark.createDataFrame([(1, 2), (2, None)], "gauge_id bigint, downstream_id bigint")
     assert "REPARTITION_BY_COL" in plan(upstream.upstream_features(levels, gauges))
+
+
+def test_landing_more_stations_takes_no_more_listings(spark, scratch, monkeypatch):
+    calls, opened = [], files._opened
+    monkeypatch.setattr(files, "_opened", lambda spark, path: calls.append(path) or opened(spark, path))
+    write_station_csv(readings(spark, 1), f"{scratch}/one")
+    one = len(calls)
+    write_station_csv(readings(spark, 6), f"{scratch}/six")
+    assert len(calls) == 2 * one
+    assert [n for n in files.file_names(spark, f"{scratch}/six") if n.endswith(".csv") and n[0] != "."] == [f"s{n}_3y.csv" for n in range(6)]
