@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,23 +46,28 @@ MERGED = "merged-"
 
 def store_batch(batch: DataFrame, batch_id: int, dim_station: DataFrame, store: str,
                 accept: Callable[[DataFrame], DataFrame] = wh.first_loadable) -> None:
-    """Add a micro-batch to the store: what ``accept`` makes of its rows, and its rejects."""
+    """Add a micro-batch to the store: what ``accept`` makes of its rows, and its rejects.
+
+    The landed files are read once for each: that costs less than keeping all rows of a large batch in between.
+    """
     spark, load = batch.sparkSession, f"batch-{batch_id:09d}"
     done = finished_loads(spark, store)
     if load in done or any(name.startswith(MERGED) and name[len(MERGED):] >= load for name in done):
         return
-    classified = wh.classify_raw(batch, dim_station).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = wh.classify_raw(batch, dim_station)
     write_load(accept(classified), store, "accepted", load)
     write_load(wh.rejected_rows(classified), store, "rejects", load)
-    classified.unpersist()
     finish_load(spark, store, load)
 
 
 def streamed_facts(spark: SparkSession, store: str, loaded: DataFrame | None = None) -> DataFrame:
-    """The facts that the stream added so far: the first row in ingest order of every key not in ``loaded``."""
-    rows = read_loads(spark, store, "accepted", ACCEPTED_SCHEMA).withColumnsRenamed(
+    """The facts that the stream added so far: the first row in ingest order of every key not in ``loaded``.
+
+    A batch holds a key once at most, so its rows are brought together by key at once, not combined before.
+    """
+    rows = read_loads(spark, store, "accepted", ACCEPTED_SCHEMA).drop("load", "year").withColumnsRenamed(
         {"ingest_file": "source_file", "ingest_line": "line_no"})
-    firsts = wh.as_fact_rows(wh.first_per_key(rows))
+    firsts = wh.as_fact_rows(wh.first_per_key(rows.repartition(*wh.FACT_KEY)))
     return firsts if loaded is None else firsts.join(loaded.select(*wh.FACT_KEY), list(wh.FACT_KEY), "left_anti")
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from gaugeflow.operators import warehouse as wh
 from gaugeflow.sources.loads import finish_load, finished_loads, read_loads, write_load
-from gaugeflow.sources.warehouse import read_table
+from gaugeflow.sources.warehouse import read_table, with_lineage
 from gaugeflow.streaming import continuous_load
 from gaugeflow.streaming.continuous_load import merge_batches, start_continuous_load, streamed_facts
 from gaugeflow.streaming.corrected_load import CORRECTED_LOAD_SQL, publish_corrections
@@ -82,6 +82,19 @@ def test_a_stop_while_a_correction_is_stored_loses_nothing(spark, scratch, monke
     assert values(streamed_facts(spark, store, facts(spark, [(1, "2024-01-01 02:00", 0)])).collect()) == [(1, 7), (3, 8)]
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merging_batches_moves_and_orders_their_rows_once(spark, scratch):
+    store = os.path.join(scratch, "store")
+    for load in ("batch-1", "batch-2"):
+        write_load(with_lineage(facts(spark, [(1, "2024-01-01 01:00", 5)])), store, "accepted", load)
+        finish_load(spark, store, load)
+    plan = plan_of(streamed_facts(spark, store))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_latest_delivery_wins_and_replaced_values_are_kept(spark, scratch):
     landing, store, warehouse = (os.path.join(scratch, name) for name in ("landing", "store", "warehouse"))
     dim = stations(spark, [(1, "a", "A", "Maas", 10)])
