@@ -17,8 +17,8 @@ from gaugeflow.streaming.continuous_load import ACCEPTED_SCHEMA
 
 #: Schema of the published facts and of the values they replaced.
 CORRECTED_SCHEMA = f"{ACCEPTED_SCHEMA}, changes bigint"
-REPLACED_SCHEMA = ("station_id bigint, measured_at timestamp, proces_type string, grootheid string, replaced_value decimal(18,6), "
-                   "new_value decimal(18,6), ingest_file string, ingest_line bigint")
+REPLACED_SCHEMA = ("replaced array<struct<replaced_value: decimal(18,6), new_value: decimal(18,6), ingest_file: string, "
+                   "ingest_line: bigint>>")
 
 
 def publish_corrections(spark: SparkSession, deliveries: str, loaded: DataFrame, warehouse: str) -> DataFrame:
@@ -30,9 +30,9 @@ def publish_corrections(spark: SparkSession, deliveries: str, loaded: DataFrame,
     accepted = read_loads(spark, deliveries, "accepted", ACCEPTED_SCHEMA).drop("load")
     before = finished_loads(spark, warehouse)
     version = f"version-{int(before[-1].split('-')[1]) + 1 if before else 0:06d}"
-    write_load(wh.replaced_values(accepted, loaded), warehouse, "replaced_values", version)
-    replaced = spark.read.schema(REPLACED_SCHEMA).parquet(f"{warehouse}/replaced_values/load={version}")
-    write_load(wh.corrected_facts(accepted, loaded, replaced), warehouse, "fact_readings", version)
+    write_load(wh.corrected_facts(accepted, loaded), warehouse, "fact_readings", version)
+    corrected = spark.read.schema(f"{CORRECTED_SCHEMA}, {REPLACED_SCHEMA}").parquet(f"{warehouse}/fact_readings/load={version}")
+    write_load(wh.replaced_values(corrected), warehouse, "replaced_values", version)
     finish_load(spark, warehouse, version, replaces=tuple(before))
     return read_loads(spark, warehouse, "fact_readings", CORRECTED_SCHEMA).drop("load")
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import warehouse as wh
 from gaugeflow.sources.loads import finish_load, finished_loads, read_loads, write_load
@@ -95,6 +96,14 @@ def test_merging_batches_moves_and_orders_their_rows_once(spark, scratch):
     assert plan.count("Exchange") == plan.count("Sort [") == 1
 
 
+def test_correcting_facts_moves_their_rows_once(spark):
+    loaded = facts(spark, [(1, "2024-01-01 01:00", 5), (1, "2024-01-01 09:00", 9), (1, "2024-01-01 09:00", 9)])
+    accepted = facts(spark, [(1, "2024-01-01 01:00", 6)]).withColumns({"ingest_file": F.lit("run1"), "ingest_line": F.lit(1).cast("bigint")})
+    corrected = wh.corrected_facts(accepted, loaded)
+    assert plan_of(corrected).count("Exchange") == 1
+    assert values(corrected.collect(), "changes") == [(1, 6, 1), (9, 9, 0), (9, 9, 0)]  # facts that nothing corrects stay as they are
+
+
 def test_latest_delivery_wins_and_replaced_values_are_kept(spark, scratch):
     landing, store, warehouse = (os.path.join(scratch, name) for name in ("landing", "store", "warehouse"))
     dim = stations(spark, [(1, "a", "A", "Maas", 10)])
